@@ -104,6 +104,18 @@ def _typed(v: Column, spark_type: str) -> tuple[Column, Column]:
     return v, F.lit(True)
 
 
+def evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    The optimizer may inline an expensive expression into every later
+    expression that reads it (here: the parsed field array, read by each
+    column and each check).  A generator is a boundary it does not inline
+    across, so the columns come out of a one-element ``inline``.
+    """
+    packed = F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))
+    return df.select("*", F.inline(packed))
+
+
 def parse_export(lines: DataFrame, prefix: str, types: Mapping[str, str],
                  limits: Mapping[str, int], lower_header: bool,
                  required: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
@@ -118,34 +130,39 @@ def parse_export(lines: DataFrame, prefix: str, types: Mapping[str, str],
                .select("file", _header_names(F.col("line"), lower_header).alias("_header")))
     body = (mine.where((F.col("line_no") > 1) & (strip_unicode(F.col("line")) != ""))
             .join(headers, "file", "left"))
-    valid_shape = F.col("line").rlike(_RECORD)
-    fields = F.when(valid_shape, split_record(F.col("line")))
-    parsed = body.withColumn("_fields", fields)
+    parsed = evaluate_once(body, {
+        "_shape_ok": F.col("line").rlike(_RECORD),
+        "_fields": F.when(F.col("line").rlike(_RECORD), split_record(F.col("line")))})
 
-    values, checks = {}, []
-    for name, spark_type in types.items():
+    raws, values, oks, checks = {}, {}, {}, []
+    for name in types:
         pos = F.array_position(F.col("_header"), F.lit(name))
-        raw = F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int")))
-        value, ok = _typed(raw, spark_type)
-        values[name] = value
+        raws[f"_raw_{name}"] = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
         checks.append((F.lit(f"column {name} missing from header"), pos == 0))
-        checks.append((F.lit(f"bad value in {name}"), ~ok))
+    parsed = evaluate_once(parsed, raws)
+    for name, spark_type in types.items():
+        value, ok = _typed(F.col(f"_raw_{name}"), spark_type)
+        values[name], oks[f"_ok_{name}"] = value, ok
+    parsed = evaluate_once(parsed, {**{f"_v_{n}": v for n, v in values.items()}, **oks})
+    for name in types:
+        value = F.col(f"_v_{name}")
+        checks.append((F.lit(f"bad value in {name}"), ~F.col(f"_ok_{name}")))
         if name in limits:
             checks.append((F.lit(f"{name} longer than {limits[name]}"),
                            F.coalesce(F.length(value) > limits[name], F.lit(False))))
     for name in required:
-        checks.append((F.lit(f"{name} is missing"), values[name].isNull()))
+        checks.append((F.lit(f"{name} is missing"), F.col(f"_v_{name}").isNull()))
 
     n_expected = len(types)
     reason = F.when(F.col("_header").isNull(), F.lit("file has no header")) \
-        .when(~valid_shape, F.lit("malformed quoting")) \
+        .when(~F.col("_shape_ok"), F.lit("malformed quoting")) \
         .when(F.size("_fields") != F.size("_header"), F.lit("field count differs from header")) \
         .when(F.size("_header") != n_expected, F.lit(f"header does not have {n_expected} columns"))
     for text, bad in checks:
         reason = reason.when(bad, text)
-    staged = parsed.select("line_id", "file", "line_no", "line",
-                           *[values[n].alias(n) for n in types],
-                           reason.otherwise(F.lit(None)).alias("_reason"))
+    staged = evaluate_once(parsed, {"_reason": reason.otherwise(F.lit(None))}).select(
+        "line_id", "file", "line_no", "line",
+        *[F.col(f"_v_{n}").alias(n) for n in types], "_reason")
     typed = staged.where(F.col("_reason").isNull()).select(
         "file", "line_no", *[F.col(n).cast(t).alias(n) for n, t in types.items()])
     quarantine = staged.where(F.col("_reason").isNotNull()).select(
