@@ -34,6 +34,9 @@ DIRECTORS_PAGE = "Directors"
 ACTORS_PAGE = "Actors"
 OVERVIEW_PAGE = "Overview"
 
+# Characters with a meaning in Java regular expressions, captured for escaping.
+REGEX_SPECIALS = r"([\\.^$|?*+()\[\]{}])"
+
 
 def request_condition(prefix: str = "") -> Column:
     """The filter of each request (columns ``prefix + name``) as a row predicate."""
@@ -121,26 +124,42 @@ def _prefix_overviews(plain: DataFrame, m: DataFrame) -> DataFrame:
         (F.greatest(F.col("year_from"), ymin) - 1).alias("_lo"),
         rating_threshold(F.col("min_rating")).alias("_k"),
         F.when(F.coalesce(F.col("only_winners"), F.lit(False)), 1).otherwise(0).alias("_w"))
-    hi = p.select(F.col("year").alias("_hi"), "_k", "_w", *[F.col(c).alias(c + "_hi") for c in _MEASURES])
-    lo = p.select(F.col("year").alias("_lo"), "_k", "_w", *[F.col(c).alias(c + "_lo") for c in _MEASURES])
-    joined = (keyed.join(hi, ["_hi", "_k", "_w"], "left").join(lo, ["_lo", "_k", "_w"], "left"))
-    nonempty = F.col("_hi") > F.col("_lo")
-    out = [F.col("request_id")]
-    for c in _MEASURES:
-        diff = F.coalesce(F.col(c + "_hi"), F.lit(0)) - F.coalesce(F.col(c + "_lo"), F.lit(0))
-        out.append(F.when(nonempty, diff).otherwise(F.lit(0)).alias(c))
-    return joined.select(*out)
+    bounds = keyed.select("request_id", "_k", "_w", (F.col("_hi") > F.col("_lo")).alias("_nonempty"),
+                          F.explode(F.array(
+                              F.struct(F.col("_hi").alias("year"), F.lit(1).alias("_sign")),
+                              F.struct(F.col("_lo").alias("year"), F.lit(-1).alias("_sign")))).alias("_b"))
+    bounds = bounds.select("request_id", "_k", "_w", "_nonempty", "_b.year", "_b._sign")
+    looked = bounds.join(p, ["year", "_k", "_w"], "left")
+    sums = looked.groupBy("request_id").agg(*[
+        F.sum(F.when(F.col("_nonempty"), F.col("_sign") * F.coalesce(F.col(c), F.lit(0)))
+              .otherwise(F.lit(0))).alias(c) for c in _MEASURES])
+    return sums
+
+
+def options_pattern(options: Column) -> Column:
+    """A regex that finds any of the options as a literal substring."""
+    escaped = F.transform(options, lambda o: F.regexp_replace(o, REGEX_SPECIALS, r"\\$1"))
+    return F.concat(F.lit("(?:"), F.array_join(escaped, "|"), F.lit(")"))
 
 
 def _cell_overviews(optioned: DataFrame, m: DataFrame) -> DataFrame:
-    """Overview sums of requests with genre options, over (year, rating, genre) cells."""
-    cells = (m.where(F.col("year").isNotNull() & F.col("rating").isNotNull())
-             .groupBy("year", "rating", "genre", "winner")
+    """Overview sums of requests with genre options, over (year, rating, genre) cells.
+
+    The genre test is one regex per request (the options as escaped
+    alternatives); consecutive pairs of one request reuse its compiled
+    pattern.
+    """
+    cells = (m.where(F.col("year").isNotNull() & F.col("rating").isNotNull()
+                     & F.col("genre").isNotNull())
+             .groupBy("year", tenths("rating").cast("int").alias("_t"), "genre", "winner")
              .agg(*_measures(m)))
-    pairs = explode_years(optioned, m).join(cells, "year", "inner")
-    cond = ((F.col("rating") >= F.col("min_rating").cast("double"))
-            & F.coalesce(genre_condition(F.col("genre"), F.col("genres")), F.lit(False))
-            & (~F.coalesce(F.col("only_winners"), F.lit(False)) | (F.col("winner") == 1)))
+    asks = explode_years(optioned, m).select(
+        "request_id", "year", rating_threshold(F.col("min_rating")).alias("_k"),
+        options_pattern(F.col("genres")).alias("_pattern"),
+        F.coalesce(F.col("only_winners"), F.lit(False)).alias("_only"))
+    pairs = asks.join(cells, "year", "inner")
+    cond = ((F.col("_t") >= F.col("_k")) & (~F.col("_only") | (F.col("winner") == 1))
+            & F.expr("genre RLIKE _pattern"))
     return (pairs.where(cond).groupBy("request_id")
             .agg(*[F.sum(c).alias(c) for c in _MEASURES]))
 
@@ -172,60 +191,148 @@ def _rank_rates(counts: DataFrame) -> DataFrame:
             .select("request_id", "genre", "total_movies", "oscar_winners", "success_rate"))
 
 
+def _token_points(m: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per (token, title): its year and best ratings, split by year count.
+
+    Returns (single, multi).  ``single`` has one row per (token, title) whose
+    rated rows all share one release year: genre, year, _k_all (best rating
+    in tenths) and _k_win (best rating among winning rows).  ``multi`` has
+    one row per (token, title, year) of the rest (titles whose same-token
+    rows span several years, e.g. remakes).
+    """
+    tokens = dashboard_genre_tokens(
+        m.where(F.col("movie_name_clean").isNotNull() & F.col("year").isNotNull()
+                & F.col("rating").isNotNull()),
+        ["movie_name_clean", "year", "rating", "winner"])
+    t = tenths("rating")
+    per_year = tokens.groupBy("genre", "movie_name_clean", "year").agg(
+        F.max(t).alias("_k_all"), F.max(F.when(F.col("winner") == 1, t)).alias("_k_win"))
+    per_title = per_year.groupBy("genre", "movie_name_clean").agg(
+        F.min("year").alias("_y0"), F.max("year").alias("_y1"),
+        F.max("_k_all").alias("_k_all"), F.max("_k_win").alias("_k_win"))
+    single = per_title.where(F.col("_y0") == F.col("_y1")).select(
+        "genre", F.col("_y0").alias("year"), "_k_all", "_k_win")
+    multi_keys = per_title.where(F.col("_y0") != F.col("_y1")).select("genre", "movie_name_clean")
+    multi = per_year.join(multi_keys, ["genre", "movie_name_clean"], "left_semi")
+    return single, multi
+
+
+def token_prefix_table(single: DataFrame, m: DataFrame) -> DataFrame:
+    """Q(genre, year, k): single-year titles of the token with year <= y, best >= k.
+
+    _all counts titles by their best rating, _win by their best winning
+    rating.  Dense over years one before the first known year to the last
+    and k in 0..100, per token: tokens x (year span + 1) x 101 rows.
+    """
+    span = _year_span(m)
+    counts_all = single.groupBy("genre", "year", F.col("_k_all").alias("_k")).agg(
+        F.count(F.lit(1)).alias("_all"))
+    counts_win = (single.where(F.col("_k_win").isNotNull())
+                  .groupBy("genre", "year", F.col("_k_win").alias("_k"))
+                  .agg(F.count(F.lit(1)).alias("_win")))
+    grid = (single.select("genre").distinct().join(F.broadcast(span), how="inner")
+            .select("genre", F.explode(F.sequence(F.col("_ymin") - 1, F.col("_ymax"))).alias("year"))
+            .withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(100)))))
+    dense = (grid.join(counts_all, ["genre", "year", "_k"], "left")
+             .join(counts_win, ["genre", "year", "_k"], "left")
+             .fillna(0, subset=["_all", "_win"]))
+    by_rating = Window.partitionBy("genre", "year").orderBy(F.col("_k").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    by_year = Window.partitionBy("genre", "_k").orderBy(F.col("year").asc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    suffix = dense.select("genre", "year", "_k", *[F.sum(c).over(by_rating).alias(c) for c in ("_all", "_win")])
+    return suffix.select("genre", "year", "_k", *[F.sum(c).over(by_year).alias(c) for c in ("_all", "_win")])
+
+
 def request_genre_success(requests: DataFrame, m: DataFrame) -> DataFrame:
     """Genre success rates of every overview request under its filter and selection.
 
-    Winners-only requests use the whole frame, so their counts depend only on
-    the selection and are computed once per token.  The others join
-    per-(token, title, year, genre list, outcome) cells, reduced to the best
-    rating, on the years of their range.
+    The request's genre options are also its selection, and a token equal to
+    a selected option always contains it, so the substring filter never
+    removes a selected token's row; only the year range and the minimum
+    rating remain.  Distinct titles per token in a (year, rating) range are
+    then two lookups in a prefix table of single-year titles, plus an
+    explicit count of the few titles that span several years.  Winners-only
+    requests read the whole frame, so their counts are one aggregate per
+    token.
     """
     overview = requests.where(F.col("page") == OVERVIEW_PAGE).select(
         "request_id", "year_from", "year_to", "min_rating", "genres",
         F.coalesce(F.col("only_winners"), F.lit(False)).alias("only_winners"))
 
-    tokens = dashboard_genre_tokens(m.where(F.col("movie_name_clean").isNotNull()),
-                                    ["movie_name_clean", "winner", "year", "rating",
-                                     F.col("genre").alias("_list")])
-    selected = F.exists(F.col("genres"), lambda g: g == F.col("genre"))
-
     # winners-only: whole frame
-    whole = (tokens.groupBy("genre", "movie_name_clean")
-             .agg(F.max(F.when(F.col("winner") == 1, 1).otherwise(0)).alias("_won"))
-             .groupBy("genre").agg(F.count(F.lit(1)).cast("long").alias("total_movies"),
-                                   F.sum("_won").cast("long").alias("oscar_winners")))
+    whole = genre_title_counts_whole(m)
     winners_only = overview.where(F.col("only_winners"))
     with_sel = (winners_only.where(F.size("genres") > 0)
                 .withColumn("genre", F.explode(F.array_distinct("genres")))
                 .join(whole, "genre", "inner"))
-    top = whole.withColumn("success_rate", percent_2dp(F.col("oscar_winners"), F.col("total_movies"))) \
-        .orderBy(F.col("success_rate").desc(), F.col("genre").asc()).limit(10) \
-        .drop("success_rate").withColumn("_all", F.lit(True))
-    without_sel = (winners_only.where(F.size("genres") == 0).withColumn("_all", F.lit(True))
-                   # the table holds at most 10 rows by construction
-                   .join(F.broadcast(top), "_all", "inner").drop("_all"))
-    part_whole = with_sel.unionByName(without_sel)
-
-    # filtered: per-request cells on the years of the range
+    top = (whole.withColumn("success_rate", percent_2dp(F.col("oscar_winners"), F.col("total_movies")))
+           .orderBy(F.col("success_rate").desc(), F.col("genre").asc()).limit(10)
+           .drop("success_rate").withColumn("_all_tokens", F.lit(True)))
+    without_sel = (winners_only.where(F.size("genres") == 0).withColumn("_all_tokens", F.lit(True))
+                   # at most 10 rows by construction
+                   .join(F.broadcast(top), "_all_tokens", "inner").drop("_all_tokens"))
+    part_whole = with_sel.unionByName(without_sel).select(
+        "request_id", "genre", "total_movies", "oscar_winners")
+
+    # filtered: prefix lookups for single-year titles
     filtered = overview.where(~F.col("only_winners"))
-    cells = (tokens.where(F.col("year").isNotNull() & F.col("rating").isNotNull())
-             .groupBy("year", "genre", "movie_name_clean", "_list", "winner")
-             .agg(F.max("rating").alias("_best")))
-    pairs = explode_years(filtered, m).join(cells, "year", "inner")
-    cond = ((F.col("_best") >= F.col("min_rating").cast("double"))
-            & F.coalesce(genre_condition(F.col("_list"), F.col("genres")), F.lit(False))
-            & ((F.size("genres") == 0) | selected))
-    per_title = (pairs.where(cond).groupBy("request_id", "genres", "genre", "movie_name_clean")
-                 .agg(F.max(F.when(F.col("winner") == 1, 1).otherwise(0)).alias("_won")))
-    part_filtered = per_title.groupBy("request_id", "genres", "genre").agg(
-        F.count(F.lit(1)).cast("long").alias("total_movies"),
-        F.sum("_won").cast("long").alias("oscar_winners"))
-
-    counts = part_whole.select("request_id", "genres", "genre", "total_movies", "oscar_winners") \
-        .unionByName(part_filtered)
+    span = _year_span(m)
+    ymin = span.select("_ymin").scalar()
+    ymax = span.select("_ymax").scalar()
+    single, multi = _token_points(m)
+    q = token_prefix_table(single, m)
+    keyed = filtered.select(
+        "request_id", "genres",
+        F.least(F.col("year_to"), ymax).alias("_hi"),
+        (F.greatest(F.col("year_from"), ymin) - 1).alias("_lo"),
+        rating_threshold(F.col("min_rating")).alias("_k"))
+    keyed = keyed.where(F.col("_hi") > F.col("_lo"))
+    # P(hi) - P(lo): one row per bound with its sign, one join with the table.
+    bounds = keyed.select("request_id", "genres", "_k", F.explode(F.array(
+        F.struct(F.col("_hi").alias("year"), F.lit(1).alias("_sign")),
+        F.struct(F.col("_lo").alias("year"), F.lit(-1).alias("_sign")))).alias("_b"))
+    bounds = bounds.select("request_id", "genres", "_k", "_b.year", "_b._sign")
+    selected = (bounds.where(F.size("genres") > 0)
+                .withColumn("genre", F.explode(F.array_distinct("genres")))
+                .join(q, ["genre", "year", "_k"], "inner"))
+    unselected = bounds.where(F.size("genres") == 0).join(q, ["year", "_k"], "inner")
+    looked = (selected.unionByName(unselected)
+              .select("request_id", "genre", (F.col("_sign") * F.col("_all")).alias("_all"),
+                      (F.col("_sign") * F.col("_win")).alias("_win")))
+
+    # filtered: titles spanning several years, counted explicitly
+    spans = explode_years(filtered, m).select(
+        "request_id", "genres", "year", rating_threshold(F.col("min_rating")).alias("_k"))
+    multi_hits = (spans.join(multi, "year", "inner")
+                  .where((F.col("_k_all") >= F.col("_k"))
+                         & ((F.size("genres") == 0) | F.array_contains(F.col("genres"), F.col("genre"))))
+                  .groupBy("request_id", "genre", "movie_name_clean")
+                  .agg(F.max(F.when(F.col("_k_win") >= F.col("_k"), 1).otherwise(0)).alias("_won"))
+                  .groupBy("request_id", "genre")
+                  .agg(F.count(F.lit(1)).alias("_all"), F.sum("_won").alias("_win")))
+
+    part_filtered = (looked.unionByName(multi_hits)
+                     .groupBy("request_id", "genre")
+                     .agg(F.sum("_all").cast("long").alias("total_movies"),
+                          F.sum("_win").cast("long").alias("oscar_winners"))
+                     .where(F.col("total_movies") > 0))
+
+    counts = part_whole.unionByName(part_filtered).join(
+        overview.select("request_id", "genres"), "request_id", "inner")
     return _rank_rates(counts)
 
 
+def genre_title_counts_whole(m: DataFrame) -> DataFrame:
+    """Distinct titles and winning titles per genre token over the whole frame."""
+    tokens = dashboard_genre_tokens(m.where(F.col("movie_name_clean").isNotNull()),
+                                    ["movie_name_clean", "winner"])
+    return (tokens.groupBy("genre", "movie_name_clean")
+            .agg(F.max(F.when(F.col("winner") == 1, 1).otherwise(0)).alias("_won"))
+            .groupBy("genre").agg(F.count(F.lit(1)).cast("long").alias("total_movies"),
+                                  F.sum("_won").cast("long").alias("oscar_winners")))
+
+
 # ------------------------------------------------------------------ search
 
 def _films(m: DataFrame) -> DataFrame:
