@@ -8,8 +8,9 @@ earliest claimant that is not rejected is found with one aggregate; a batch
 that is that claimant for all its keys is accepted, and a batch that has a key
 whose earliest claimant is an accepted earlier batch is rejected.  Every
 round decides at least the earliest undecided batch, and in practice one or
-two rounds decide all.  Each round is checkpointed, so the lineage stays
-short and a lost executor only repeats the current round.
+two rounds decide all.  Round states are small and persisted; every few
+rounds the state is checkpointed, so the lineage stays short and a lost
+executor only repeats the rounds since the last checkpoint.
 """
 
 from __future__ import annotations
@@ -17,7 +18,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
+
 UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
+CHECKPOINT_EVERY = 8
+
+
+def _keep(df: DataFrame) -> DataFrame:
+    """Persist a small intermediate and materialise it once."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -32,13 +43,16 @@ def resolve_in_order(claims: DataFrame, candidates: DataFrame) -> DataFrame:
     per (batch, key); ``candidates`` the batch_id of every batch that passed
     its own checks.  Returns batch_id of the accepted batches.
     """
-    claims = claims.select("batch_id", "_key").distinct()
-    batches = candidates.select("batch_id").distinct()
+    # Both inputs are small (one row per batch and key); freezing them keeps
+    # every round from re-reading the feeds they were derived from.
+    claims = _keep(claims.select("batch_id", "_key").distinct())
+    batches = _keep(candidates.select("batch_id").distinct())
     claiming = claims.select("batch_id").distinct().withColumn("_claims", F.lit(True))
     # A batch that claims no key conflicts with nothing.
-    status = _cut(batches.join(claiming, "batch_id", "left").select(
+    status = _keep(batches.join(claiming, "batch_id", "left").select(
         "batch_id",
         F.when(F.col("_claims"), F.lit(UNDECIDED)).otherwise(F.lit(ACCEPTED)).alias("_status")))
+    rounds = 0
     while True:
         undecided = status.where(F.col("_status") == UNDECIDED).limit(1).count()
         if undecided == 0:
@@ -58,6 +72,9 @@ def resolve_in_order(claims: DataFrame, candidates: DataFrame) -> DataFrame:
             F.when(F.col("_lost") == 1, F.lit(REJECTED))
             .when(F.col("_won") == 1, F.lit(ACCEPTED))
             .otherwise(F.lit(UNDECIDED)).alias("_new"))
-        status = _cut(status.join(decided, "batch_id", "left")
-                      .select("batch_id", F.coalesce(F.col("_new"), F.col("_status")).alias("_status")))
+        rounds += 1
+        nxt = (status.join(decided, "batch_id", "left")
+               .select("batch_id", F.coalesce(F.col("_new"), F.col("_status")).alias("_status")))
+        previous, status = status, (_cut(nxt) if rounds % CHECKPOINT_EVERY == 0 else _keep(nxt))
+        previous.unpersist()
     return status.where(F.col("_status") == ACCEPTED).select("batch_id")

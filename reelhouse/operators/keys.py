@@ -81,3 +81,15 @@ def _cumulative_window():
     from pyspark.sql import Window
     # One row per input partition: the partition count bounds this window.
     return Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def insert_ignore(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Append rows whose key is new; existing rows win, one row per new key.
+
+    Of several new rows with one key, the smallest whole row (NULLs last) is
+    kept, so the result does not depend on partitioning.
+    """
+    keys = list(keys)
+    fresh = smallest_per_key(rows.select(*target.columns), keys)
+    fresh = fresh.join(target.select(*keys).distinct(), keys, "left_anti")
+    return target.unionByName(fresh.select(*target.columns))

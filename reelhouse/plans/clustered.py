@@ -45,7 +45,6 @@ def write_clustered_tables(wh: Warehouse, base_dir: str, prefix: str | None = No
                           "categories": wh.categories, "ceremonies": wh.ceremonies,
                           "nominees": wh.nominees, "genres": wh.genres,
                           "movie_genres": wh.movie_genres})
-    counts = []
     for name, (keys, parts) in LAYOUT.items():
         source = wh.table(name)
         table = write_clustered(source, f"{prefix}_{name}", keys, os.path.join(base_dir, name),
@@ -54,7 +53,6 @@ def write_clustered_tables(wh: Warehouse, base_dir: str, prefix: str | None = No
         if verify and not same_rows(source, table):
             raise RuntimeError(f"clustered table {name} does not hold the rows it was written from")
         stored._built[name] = table
-        counts.append((name,))
     summary = None
     for name in LAYOUT:
         part = stored.table(name).agg(F.count(F.lit(1)).cast("long").alias("rows")) \

@@ -318,3 +318,43 @@ def approx_genre_title_counts(m: DataFrame) -> DataFrame:
     return (total.join(winners, "genre", "left")
             .select("genre", "total_movies",
                     F.coalesce(F.col("oscar_winners"), F.lit(0)).cast("long").alias("oscar_winners")))
+
+
+# ---------------------------------------------------- one-request drill down
+
+def search_titles(m: DataFrame, text: str) -> DataFrame:
+    """Films whose lower-cased title matches ``%text%`` (% and _ wildcards), best first."""
+    if not text:
+        return m.select("movie_id", "movie_name", "year", "rating", "votes").limit(0)
+    pattern = "%" + text.lower().replace("\\", "\\\\") + "%"
+    return (m.where(F.lower(F.col("movie_name")).like(pattern))
+            .select("movie_id", "movie_name", "year", "rating", "votes").distinct()
+            .orderBy(F.col("rating").desc_nulls_last()))
+
+
+def movie_detail_for(m: DataFrame, movie_id: str) -> DataFrame:
+    """The detail card of one film (at most one row)."""
+    return (m.where(F.col("movie_id") == movie_id)
+            .select("movie_id", "movie_name", "year", "rating", "genre", "director", "star")
+            .distinct().limit(1))
+
+
+def movie_awards_for(m: DataFrame, movie_id: str) -> DataFrame:
+    """Winning nomination rows of one film, labelled by canonical category."""
+    label = F.coalesce(F.nullif(F.col("canonicalcategory"), F.lit("")), F.col("category"))
+    return (m.where((F.col("movie_id") == movie_id) & (F.col("winner") == 1))
+            .select(label.alias("label"), "canonicalcategory", "category", "year"))
+
+
+def director_filmography_for(f: DataFrame, director: str) -> DataFrame:
+    """Distinct films of one exact director string, newest first."""
+    return (f.where(F.col("director") == director).select("movie_name", "year", "rating")
+            .distinct().orderBy(F.col("year").desc_nulls_last()))
+
+
+def actor_filmography_for(f: DataFrame, actor: str) -> DataFrame:
+    """Distinct films with one exact (Zs-trimmed) star token, newest first."""
+    tokens = split_tokens(F.col("star"), "zs")
+    return (f.where(F.col("star").isNotNull() & F.array_contains(tokens, actor))
+            .select("movie_name", "year", "rating").distinct()
+            .orderBy(F.col("year").desc_nulls_last()))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -196,7 +197,11 @@ def _blocked_delete_entries(wh: Warehouse, changes: DataFrame) -> DataFrame:
 
 
 def _insert_entries(wh: Warehouse, changes: DataFrame) -> DataFrame:
-    return accepted_movie_inserts(wh, changes).select(
+    return _insert_entries_of(accepted_movie_inserts(wh, changes))
+
+
+def _insert_entries_of(accepted: DataFrame) -> DataFrame:
+    return accepted.select(
         "batch_id", "change_id", F.lit(0).alias("_seq"),
         F.lit(INSERT_ACTION).alias("action"), F.lit(SUCCESS_STATUS).alias("status"),
         F.lit(None).cast("string").alias("error_message"))
@@ -233,27 +238,33 @@ def apply_change_batches(spark: SparkSession, wh: Warehouse, changes: DataFrame,
     one row per (batch_id, action) with the number of requests and whether
     the batch's requests of that action were applied.
     """
-    movies = add_movies(wh, changes)
+    # The ordered acceptance runs once per action; everything below reuses it.
+    movie_adds = accepted_movie_inserts(wh, changes).persist(StorageLevel.MEMORY_AND_DISK)
+    director_adds = accepted_director_inserts(wh, changes).persist(StorageLevel.MEMORY_AND_DISK)
+    movies = wh.imdb_movies.select(*IMDB_MOVIE_COLUMNS).unionByName(movie_adds.select(*IMDB_MOVIE_COLUMNS))
     grown = Warehouse(wh.listing_rows, wh.award_rows, cache=False)
     grown._built.update(wh._built)
     grown._built["imdb_movies"] = movies
     movies = delete_movies(grown, changes)
     grown._built["imdb_movies"] = movies
     movies = update_ratings(grown, changes)
-    directors, links = add_directors(wh, changes)
+    directors = wh.directors.unionByName(director_adds.select("director_id", "director"))
+    links = wh.movie_directors.unionByName(director_adds.select("movie_id", "director_id"))
     renamed = rename_nominees(wh, changes)
     grown._built["nominees"] = renamed
     nominees = add_nominees(grown, changes)
+    entries = _blocked_delete_entries(wh, changes).unionByName(_insert_entries_of(movie_adds))
     outputs = {
         "imdb_movies": movies, "directors": directors, "movie_directors": links,
         "movie_stars": remove_movie_stars(wh, changes), "nominees": nominees,
-        "films": delete_films_guarded(wh, changes), "transaction_log": audit_log(wh, changes),
+        "films": delete_films_guarded(wh, changes),
+        "transaction_log": _number_log(entries, changes).orderBy(F.col("log_id").desc()),
     }
     for name, df in outputs.items():
         df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
 
-    applied = (accepted_movie_inserts(wh, changes).select("batch_id", "action")
-               .unionByName(accepted_director_inserts(wh, changes).select("batch_id", "action"))
+    applied = (movie_adds.select("batch_id", "action")
+               .unionByName(director_adds.select("batch_id", "action"))
                .distinct().withColumn("_applied", F.lit(True)))
     rejected_updates = (repeated_within(requests_of(changes, UPDATE_RATING), ["batch_id"], ["movie_id"])
                         .withColumn("action", F.lit(UPDATE_RATING))

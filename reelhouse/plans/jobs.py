@@ -439,3 +439,18 @@ def write_clustered_tables(spark, data_dir):
     summary, _ = clustered.write_clustered_tables(warehouse_of(spark, data_dir),
                                                   scratch_dir(spark, "clustered"))
     return summary
+
+
+# ------------------------------------------------------------ data quality
+
+def export_quarantine(spark, data_dir):
+    """Every rejected line of both CSV exports with the first rule it breaks."""
+    lines = _lines(spark, data_dir)
+    _, catalogue_bad = csv_export.parse_catalogue(lines)
+    _, awards_bad = csv_export.parse_awards(lines)
+    return catalogue_bad.unionByName(awards_bad)
+
+
+def award_corrections(spark, data_dir):
+    """Nominations whose outcome a later row of the feed changed."""
+    return reports.award_corrections(tables.award_rows(spark, data_dir))

@@ -292,3 +292,22 @@ def type_violations(wh: Warehouse) -> DataFrame:
     """Raw values longer than the declared limits of the two source tables."""
     return (length_violations(wh.listing_rows, LISTING_LIMITS, "listings")
             .unionByName(length_violations(wh.award_rows, AWARD_LIMITS, "award_rows")))
+
+
+def award_corrections(award_feed: DataFrame) -> DataFrame:
+    """Nominations whose winner differs between their first and latest load.
+
+    Columns: nomid, first_loaded_at, first_winner, latest_loaded_at,
+    latest_winner, loads (rows of the feed for the nomination).  One
+    aggregate per nomid, combined map-side.
+    """
+    per_nom = award_feed.groupBy("nomid").agg(
+        F.min_by(F.struct("loaded_at", "winner"), "loaded_at").alias("_first"),
+        F.max_by(F.struct("loaded_at", "winner"), "loaded_at").alias("_last"),
+        F.count(F.lit(1)).alias("loads"))
+    changed = ~F.col("_first.winner").eqNullSafe(F.col("_last.winner"))
+    return per_nom.where(changed).select(
+        "nomid", F.col("_first.loaded_at").alias("first_loaded_at"),
+        F.col("_first.winner").alias("first_winner"),
+        F.col("_last.loaded_at").alias("latest_loaded_at"),
+        F.col("_last.winner").alias("latest_winner"), F.col("loads").cast("long"))

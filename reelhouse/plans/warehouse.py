@@ -234,6 +234,11 @@ def write_tables(wh: Warehouse, names: list[str], out_dir: str) -> dict[str, str
     paths = {}
     stored = Warehouse(wh.listing_rows, wh.award_rows, cache=False)
     stored._built.update(wh._built)
+    # Every award table reads the current awards; keep them for this job.
+    kept = []
+    if any(n in AWARD_TABLES for n in names) and "awards" not in wh._built:
+        stored._built["awards"] = tables.current_awards(wh.award_rows).persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(stored._built["awards"])
     for name in names:
         path = os.path.join(out_dir, name)
         if name == "nominations" and "categories" in paths:
@@ -244,6 +249,8 @@ def write_tables(wh: Warehouse, names: list[str], out_dir: str) -> dict[str, str
             df = stored.table(name)
         df.write.mode("overwrite").parquet(path)
         paths[name] = path
+    for df in kept:
+        df.unpersist()
     return paths
 
 

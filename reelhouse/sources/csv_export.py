@@ -205,3 +205,66 @@ def load_awards_csv(lines: DataFrame, out_dir: str) -> DataFrame:
 def clean_winner_flag(awards_rows: DataFrame) -> DataFrame:
     """file, line_no, nomid and the loose 0/1 winner flag of parsed award rows."""
     return awards_rows.select("file", "line_no", "nomid", winner_flag(F.col("winner")).alias("flag"))
+
+
+# ------------------------------------------------------- files on storage
+
+def read_csv_source(spark: SparkSession, path: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Read headed, quoted CSV files as text columns, plus their unreadable lines.
+
+    For exports stored as files rather than as a line table.  Spark's CSV
+    reader splits the files across tasks; doubled quotes are the escape,
+    fields equal to a missing marker become NULL, and header names are
+    stripped of outer white space and a byte-order mark before binding to
+    ``columns``.  Returns (rows, rejects) where rejects carry the raw text of
+    records the reader could not split into the expected fields.
+    """
+    raw = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
+           .option("mode", "PERMISSIVE").option("multiLine", False)
+           .option("columnNameOfCorruptRecord", "_corrupt").option("enforceSchema", False)
+           .csv(path))
+    df = trim_headers(raw)
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"CSV files at {path} lack columns {missing}")
+    cleaned = df.select(*[F.when(F.col(c).isin(*MISSING_MARKERS), F.lit(None).cast("string"))
+                          .otherwise(F.col(c).cast("string")).alias(c) for c in columns],
+                        *([F.col("_corrupt")] if "_corrupt" in df.columns else []))
+    if "_corrupt" in cleaned.columns:
+        return (cleaned.where(F.col("_corrupt").isNull()).drop("_corrupt"),
+                cleaned.where(F.col("_corrupt").isNotNull()).select(F.col("_corrupt").alias("line")))
+    return cleaned, spark.createDataFrame([], "line string")
+
+
+def trim_headers(df: DataFrame) -> DataFrame:
+    """Strip outer white space and a byte-order mark from every column name."""
+    return df.toDF(*[c.lstrip("﻿").strip() for c in df.columns])
+
+
+def stage_raw(df: DataFrame, types: Mapping[str, str],
+              limits: Mapping[str, int] = {}) -> tuple[DataFrame, DataFrame]:
+    """Type text columns by name; return (typed rows, violations).
+
+    A value that does not parse or fit its type, or text over its limit,
+    sends the row to the violations with the column and the raw value.
+    """
+    staged = df
+    checks = []
+    for name, spark_type in types.items():
+        value, ok = _typed(F.col(name), spark_type)
+        staged = staged.withColumn(f"_v_{name}", value).withColumn(f"_ok_{name}", ok)
+        checks.append((name, ~F.col(f"_ok_{name}")))
+        if name in limits:
+            checks.append((name, F.coalesce(F.length(F.col(f"_v_{name}")) > limits[name], F.lit(False))))
+    bad_column = F.lit(None).cast("string")
+    for name, bad in reversed(checks):
+        bad_column = F.when(bad, F.lit(name)).otherwise(bad_column)
+    staged = staged.withColumn("_bad", bad_column)
+    typed = staged.where(F.col("_bad").isNull()).select(
+        *[F.col(f"_v_{n}").cast(t).alias(n) for n, t in types.items()])
+    violations = staged.where(F.col("_bad").isNotNull()).select(
+        F.col("_bad").alias("column"),
+        F.element_at(F.map_from_arrays(F.array(*[F.lit(n) for n in types]),
+                                       F.array(*[F.col(n).cast("string") for n in types])),
+                     F.col("_bad")).alias("value"))
+    return typed, violations

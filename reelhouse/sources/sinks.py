@@ -34,9 +34,8 @@ def write_clustered(df: DataFrame, name: str, keys: Sequence[str], path: str, bu
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """True when two tables hold the same multiset of rows."""
-    cols = a.columns
-    b = b.select(*cols)
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+    b = b.select(*a.columns)
+    return a.exceptAll(b).unionByName(b.exceptAll(a)).limit(1).count() == 0
 
 
 def bucket_count(spark: SparkSession) -> int:

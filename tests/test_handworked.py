@@ -181,3 +181,40 @@ def test_people_pages(frame):
          for r in dashboard.actor_summary(f).collect()}
     assert a == {"Sam": (2, 7.5, 220, 2), "Lee": (2, 8.33, 250, 2),
                  "Kim": (1, 9.0, 50, 1), "Jr.": (1, 9.0, 50, 1)}
+
+
+def test_single_request_pages(spark, frame):
+    from reelhouse.functions.sql import register_sql_functions
+    assert [r["movie_id"] for r in dashboard.search_titles(frame, "AL_H").collect()] == ["tt1", "tt2"]
+    assert dashboard.search_titles(frame, "").count() == 0
+    assert dashboard.movie_detail_for(frame, "tt3").first()["director"] == "Ann, Bo"
+    assert rows(dashboard.movie_awards_for(frame, "tt3"), "label") == [("SCORE",)]
+    f = dashboard.filter_movies(frame)
+    assert rows(dashboard.director_filmography_for(f, "Ann"), "movie_name", "year") == [("Alpha", 2001)]
+    assert [r["year"] for r in dashboard.actor_filmography_for(f, "Sam").collect()] == [2010, 2001]
+    assert dashboard.actor_filmography_for(f, " Sam").count() == 0
+
+
+def test_sql_functions(spark, wh):
+    from reelhouse.functions.sql import register_sql_functions
+    register_sql_functions(spark, wh)
+    assert spark.sql("SELECT get_nomination_count('tt1') AS n").first()["n"] == 2
+    assert spark.sql("SELECT get_nomination_count(NULL) AS n").first()["n"] == 0
+    assert sorted(r["movie_id"] for r in spark.sql("SELECT * FROM get_movies_by_director('d1')").collect()) == ["tt1", "tt3"]
+    assert sorted(r["star_name"] for r in spark.sql("SELECT * FROM get_movie_stars('tt1')").collect()) == ["Jr.", "Sam"]
+    assert spark.sql("SELECT DISTINCT * FROM get_oscar_winners()").collect() == [("Alpha", "PICTURE")]
+
+
+def test_insert_ignore_keeps_existing_rows(spark):
+    from reelhouse.operators.keys import insert_ignore
+    target = spark.createDataFrame([("k1", "old")], "k string, v string")
+    rows_in = spark.createDataFrame([("k1", "new"), ("k2", "b"), ("k2", "a")], "k string, v string")
+    assert rows(insert_ignore(target, rows_in, ["k"]), "k", "v") == [("k1", "old"), ("k2", "a")]
+
+
+def test_stage_raw_reports_bad_values(spark):
+    from reelhouse.sources.csv_export import stage_raw
+    df = spark.createDataFrame([("1999.0", "ok"), ("19x5", "ok"), ("2000", "too long")], "year string, t string")
+    typed, bad = stage_raw(df, {"year": "int", "t": "string"}, {"t": 5})
+    assert rows(typed, "year", "t") == [(1999, "ok")]
+    assert rows(bad, "column", "value") == [("t", "too long"), ("year", "19x5")]
