@@ -266,3 +266,16 @@ def normalise_catalogue(spark: SparkSession, listing_rows: DataFrame, out_dir: s
     wh = Warehouse(listing_rows, spark.createDataFrame([], "nomid string"))
     paths = write_tables(wh, CATALOGUE_TABLES, out_dir)
     return spark.read.parquet(paths["imdb_movies"])
+
+
+def scan_table(wh: Warehouse, name: str, columns: list[str] | None = None, **equals) -> DataFrame:
+    """A warehouse table, optionally looked up by column values and projected.
+
+    ``scan_table(wh, "imdb_movies", ["movie_name"], movie_id="tt1")`` is the
+    lookup-by-key of one film.  The predicates and the projection are plain
+    DataFrame operations, so on stored tables they reach the Parquet scan.
+    """
+    df = wh.table(name)
+    for column, value in equals.items():
+        df = df.where(F.col(column).isNull() if value is None else F.col(column) == F.lit(value))
+    return df.select(*columns) if columns else df

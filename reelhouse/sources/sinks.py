@@ -23,9 +23,14 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def write_clustered(df: DataFrame, name: str, keys: Sequence[str], path: str, buckets: int,
                     partition_by: Sequence[str] = ()) -> DataFrame:
-    """Save ``df`` as table ``name`` bucketed and sorted by ``keys`` at ``path``."""
-    writer = (df.write.mode("overwrite").format("parquet").option("path", path)
-              .bucketBy(buckets, *keys).sortBy(*keys))
+    """Save ``df`` as table ``name`` bucketed and sorted by ``keys`` at ``path``.
+
+    Rows are first hash-partitioned on the keys into ``buckets`` partitions
+    (the hash bucketing uses), so each bucket is written by one task as one
+    file per directory partition, instead of one file per task and bucket.
+    """
+    writer = (df.repartition(buckets, *keys).write.mode("overwrite").format("parquet")
+              .option("path", path).bucketBy(buckets, *keys).sortBy(*keys))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)

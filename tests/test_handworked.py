@@ -218,3 +218,9 @@ def test_stage_raw_reports_bad_values(spark):
     typed, bad = stage_raw(df, {"year": "int", "t": "string"}, {"t": 5})
     assert rows(typed, "year", "t") == [(1999, "ok")]
     assert rows(bad, "column", "value") == [("t", "too long"), ("year", "19x5")]
+
+
+def test_scan_table_lookup(wh):
+    from reelhouse.plans.warehouse import scan_table
+    assert [tuple(r) for r in scan_table(wh, "imdb_movies", ["movie_name"], movie_id="tt3").collect()] == [("Beta",)]
+    assert scan_table(wh, "films", filmid="tt1").count() == 2
