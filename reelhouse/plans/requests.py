@@ -8,9 +8,14 @@ of the dashboard frame.  None of the plans below does that:
   are two lookups in a prefix-sum table over (year, rating threshold,
   winners-only).  Ratings are decimal(2,1), so the table has at most
   (year span + 1) x 101 x 2 rows whatever the data volume.
-* Requests with genre options, and distinct counts (genre success), join the
-  frame pre-aggregated into cells, one equi-join key per year in the
-  request's range; the remaining predicates are evaluated per pair.
+* Requests with genre options join cells keyed by (year, option): rows are
+  summed per (signature, year, rating, winners-only), where a genre list's
+  signature is the set of requested options it contains, found through a
+  substring index.  Signatures come from the small option vocabulary, so a
+  request's work is bounded by the domain, not by the data volume.
+* Distinct-title counts per genre token (genre success) use a per-token
+  prefix table of single-year titles, plus an explicit join for the rare
+  titles that span several years.
 * Title search joins requests to films through an n-gram index of the
   lower-cased titles and then checks the full LIKE pattern on the candidates.
 * Director, actor and film pages are plain equi-joins on the chosen name or
@@ -34,9 +39,6 @@ DIRECTORS_PAGE = "Directors"
 ACTORS_PAGE = "Actors"
 OVERVIEW_PAGE = "Overview"
 
-# Characters with a meaning in Java regular expressions, captured for escaping.
-REGEX_SPECIALS = r"([\\.^$|?*+()\[\]{}])"
-
 
 def request_condition(prefix: str = "") -> Column:
     """The filter of each request (columns ``prefix + name``) as a row predicate."""
@@ -136,32 +138,62 @@ def _prefix_overviews(plain: DataFrame, m: DataFrame) -> DataFrame:
     return sums
 
 
-def options_pattern(options: Column) -> Column:
-    """A regex that finds any of the options as a literal substring."""
-    escaped = F.transform(options, lambda o: F.regexp_replace(o, REGEX_SPECIALS, r"\\$1"))
-    return F.concat(F.lit("(?:"), F.array_join(escaped, "|"), F.lit(")"))
-
+def option_matches(lists: DataFrame, options: DataFrame) -> DataFrame:
+    """(genre, _opt) for every genre list that contains the option as a substring.
 
-def _cell_overviews(optioned: DataFrame, m: DataFrame) -> DataFrame:
-    """Overview sums of requests with genre options, over (year, rating, genre) cells.
-
-    The genre test is one regex per request (the options as escaped
-    alternatives); consecutive pairs of one request reuse its compiled
-    pattern.
+    A substring index: each distinct genre list is cut into its substrings of
+    the lengths that options actually have, and joined to the options on
+    equality.  The work is bounded by the lists' lengths, never by pairing
+    every list with every option.
+    """
+    lengths = options.select(F.collect_set(F.length("_opt"))).scalar()
+    g = F.col("genre")
+
+    def cut(n):
+        starts = F.sequence(F.lit(1), F.length(g) - n + 1)
+        pieces = F.transform(starts, lambda i: F.substring(g, i, n))
+        return F.when(n == 0, F.array(F.lit(""))).when(n <= F.length(g), pieces) \
+            .otherwise(F.array().cast("array<string>"))
+
+    with_lengths = lists.select("genre", lengths.alias("_lengths"))
+    pieces = F.array_distinct(F.flatten(F.transform(F.col("_lengths"), cut)))
+    index = with_lengths.select("genre", F.explode(pieces).alias("_opt"))
+    return index.join(options, "_opt", "inner").select("genre", "_opt")
+
+
+def _optioned_overviews(optioned: DataFrame, m: DataFrame) -> DataFrame:
+    """Overview sums of requests with genre options.
+
+    Each distinct genre list gets its signature: the sorted set of requested
+    options it contains (found through the substring index).  Rows are
+    summed per (signature, year, rating tenths, winners-only) cell; the number
+    of signatures is bounded by the option vocabulary, so the cells are
+    bounded by the domain, not by the data.  Requests join cells on (year,
+    option) for each year of their range and each of their options; a pair
+    of request and cell that shares several options is counted only at the
+    smallest shared one, so no pair is counted twice and none needs to be
+    de-duplicated.
     """
-    cells = (m.where(F.col("year").isNotNull() & F.col("rating").isNotNull()
-                     & F.col("genre").isNotNull())
-             .groupBy("year", tenths("rating").cast("int").alias("_t"), "genre", "winner")
-             .agg(*_measures(m)))
-    asks = explode_years(optioned, m).select(
-        "request_id", "year", rating_threshold(F.col("min_rating")).alias("_k"),
-        options_pattern(F.col("genres")).alias("_pattern"),
-        F.coalesce(F.col("only_winners"), F.lit(False)).alias("_only"))
-    pairs = asks.join(cells, "year", "inner")
-    cond = ((F.col("_t") >= F.col("_k")) & (~F.col("_only") | (F.col("winner") == 1))
-            & F.expr("genre RLIKE _pattern"))
-    return (pairs.where(cond).groupBy("request_id")
-            .agg(*[F.sum(c).alias(c) for c in _MEASURES]))
+    asks = optioned.select(
+        "request_id", F.array_sort(F.array_distinct("genres")).alias("_set"),
+        "year_from", "year_to", rating_threshold(F.col("min_rating")).alias("_k"),
+        F.when(F.coalesce(F.col("only_winners"), F.lit(False)), 1).otherwise(0).alias("_w"))
+    options = asks.select(F.explode("_set").alias("_opt")).distinct()
+    rows = (m.where(F.col("year").isNotNull() & F.col("rating").isNotNull() & F.col("genre").isNotNull())
+            .withColumn("_t", tenths("rating").cast("int"))
+            .withColumn("_w", F.explode(F.when(F.col("winner") == 1, F.array(F.lit(0), F.lit(1)))
+                                        .otherwise(F.array(F.lit(0))))))
+    signatures = (option_matches(rows.select("genre").distinct(), options)
+                  .groupBy("genre").agg(F.array_sort(F.collect_set("_opt")).alias("_sig")))
+    cells = (rows.join(signatures, "genre", "inner")
+             .groupBy("_sig", "year", "_t", "_w").agg(*_measures(rows)))
+    cell_side = cells.select("*", F.explode("_sig").alias("_opt"))
+    ask_side = explode_years(asks, m).select(
+        "request_id", "_set", "year", "_k", "_w", F.explode("_set").alias("_opt"))
+    first_shared = F.array_min(F.array_intersect(F.col("_set"), F.col("_sig")))
+    pairs = (ask_side.join(cell_side, ["year", "_opt", "_w"], "inner")
+             .where((F.col("_t") >= F.col("_k")) & (F.col("_opt") == first_shared)))
+    return pairs.groupBy("request_id").agg(*[F.sum(c).alias(c) for c in _MEASURES])
 
 
 def filter_request_overviews(requests: DataFrame, m: DataFrame) -> DataFrame:
@@ -169,7 +201,7 @@ def filter_request_overviews(requests: DataFrame, m: DataFrame) -> DataFrame:
     has_options = F.size(F.col("genres")) > 0
     plain = requests.where(~has_options)
     optioned = requests.where(has_options)
-    sums = _prefix_overviews(plain, m).unionByName(_cell_overviews(optioned, m))
+    sums = _prefix_overviews(plain, m).unionByName(_optioned_overviews(optioned, m))
     joined = requests.select("request_id").join(sums, "request_id", "left")
     rows = F.coalesce(F.col("_rows"), F.lit(0)).cast("long")
     return joined.select(
