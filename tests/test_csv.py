@@ -67,3 +67,19 @@ def test_exports_match_reference(spark, scale):
         if prefix.startswith("awards"):
             flags = {(r["file"], r["line_no"]): r["flag"] for r in csv_export.clean_winner_flag(typed).collect()}
             assert all(flags[(r["file"], r["line_no"])] == ref.winner_flag(r["winner"]) for r in want)
+
+
+def test_csv_files_on_storage(spark):
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="csv-files-")
+    # a small export made up for the test: padded header names, quotes, a marker
+    with open(os.path.join(folder, "catalogue_export_1.csv"), "w", encoding="utf-8") as out:
+        out.write(" movie_id,movie_name , year\n")
+        out.write('tt1,"A ""Quoted"", Title",1999\n')
+        out.write("tt2,NA,nan\n")
+    rows, rejects = csv_export.read_csv_source(spark, folder, ["movie_id", "movie_name", "year"])
+    got = sorted(tuple(r) for r in rows.collect())
+    assert got == [("tt1", 'A "Quoted", Title', "1999"), ("tt2", None, None)]
+    assert rejects.count() == 0
+    typed, bad = csv_export.stage_raw(rows, {"movie_id": "string", "movie_name": "string", "year": "int"})
+    assert typed.count() == 2 and bad.count() == 0
