@@ -15,10 +15,11 @@ executor only repeats the rounds since the last checkpoint.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyspark import StorageLevel
+from reelhouse.session import freeze
 
 UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
 CHECKPOINT_EVERY = 8
@@ -32,8 +33,8 @@ def _keep(df: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a small intermediate in the checkpoint folder."""
-    return df.checkpoint(eager=True)
+    """Materialise a small intermediate and cut its lineage."""
+    return freeze(df)
 
 
 def resolve_in_order(claims: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.session import freeze
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """Per key, the row with the greatest ``order_col`` (all columns kept).
@@ -64,10 +66,10 @@ def assign_ids(df: DataFrame, order: Sequence[Column | str], id_col: str,
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     tagged = (tagged.withColumn("_part", F.shiftright(F.col("_mid"), 33))
               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
-    # The counts and the numbering must see the same partitions.  A reliable
-    # checkpoint (in the shared checkpoint folder) freezes them; evaluating
-    # the range exchange twice could partition differently.
-    tagged = tagged.checkpoint(eager=True)
+    # The counts and the numbering must see the same partitions; evaluating
+    # the range exchange twice could partition differently, so freeze them
+    # (a reliable checkpoint in the shared checkpoint folder).
+    tagged = freeze(tagged)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "reelhouse",
@@ -42,17 +43,34 @@ def build_session(master: str = "local[*]", app_name: str = "reelhouse",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for job output, from ``spark.checkpoint.dir``."""
+    """The shared folder for job output.
+
+    ``spark.checkpoint.dir`` when it is set, otherwise the session's table
+    warehouse folder (``spark.sql.warehouse.dir``), which a cluster also
+    places on shared storage.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a "
-            "folder shared by the whole cluster")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return base
 
 
+def freeze(df: DataFrame) -> DataFrame:
+    """Materialise a DataFrame so later reads see exactly the same rows.
+
+    A reliable checkpoint (which also cuts the lineage) when the context has
+    a checkpoint folder; otherwise the rows are persisted (memory, then disk)
+    and materialised once.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
