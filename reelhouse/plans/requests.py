@@ -24,6 +24,7 @@ of the dashboard frame.  None of the plans below does that:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -246,7 +247,10 @@ def _token_points(m: DataFrame) -> tuple[DataFrame, DataFrame]:
         "genre", F.col("_y0").alias("year"), "_k_all", "_k_win")
     multi_keys = per_title.where(F.col("_y0") != F.col("_y1")).select("genre", "movie_name_clean")
     multi = per_year.join(multi_keys, ["genre", "movie_name_clean"], "left_semi")
-    return single, multi
+    # Both are read by several branches of the genre-success plan; keeping
+    # them (memory, then disk) computes each once instead of per branch.
+    return (single.persist(StorageLevel.MEMORY_AND_DISK),
+            multi.persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def token_prefix_table(single: DataFrame, m: DataFrame) -> DataFrame:
@@ -313,7 +317,7 @@ def request_genre_success(requests: DataFrame, m: DataFrame) -> DataFrame:
     ymin = span.select("_ymin").scalar()
     ymax = span.select("_ymax").scalar()
     single, multi = _token_points(m)
-    q = token_prefix_table(single, m)
+    q = token_prefix_table(single, m).persist(StorageLevel.MEMORY_AND_DISK)
     keyed = filtered.select(
         "request_id", "genres",
         F.least(F.col("year_to"), ymax).alias("_hi"),
