@@ -17,11 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 def build_session(master: str = "local[*]", app_name: str = "reelhouse",
                   shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     AQE stays on so joins are re-planned at run time and skewed partitions are
     split; the session time zone is UTC because every feed stamps UTC times.
+    ``checkpoint_dir`` is used only when the session names no
+    ``spark.checkpoint.dir``; without either, checkpoints go below the table
+    warehouse folder, which a cluster places on shared storage.
+    ``driver_memory`` takes effect only when this call starts the JVM (local
+    runs); on a cluster it is set at submit time.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -34,10 +40,12 @@ def build_session(master: str = "local[*]", app_name: str = "reelhouse",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir",
-                       checkpoint_dir or os.path.join("/tmp", "reelhouse-checkpoints"))
+        spark.conf.set("spark.checkpoint.dir", checkpoint_dir or os.path.join(
+            spark.conf.get("spark.sql.warehouse.dir"), "reelhouse-checkpoints"))
     spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     return spark
 

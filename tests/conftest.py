@@ -21,7 +21,7 @@ def data_root() -> str:
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="reelhouse-test-checkpoints-")
     session = build_session("local[4]", app_name="reelhouse-tests", shuffle_partitions=4,
-                            checkpoint_dir=checkpoints)
+                            checkpoint_dir=checkpoints, driver_memory="6g")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
