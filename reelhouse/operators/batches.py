@@ -42,12 +42,15 @@ def resolve_in_order(claims: DataFrame, candidates: DataFrame) -> DataFrame:
 
     ``claims`` has columns batch_id and _key (any comparable type), one row
     per (batch, key); ``candidates`` the batch_id of every batch that passed
-    its own checks.  Returns batch_id of the accepted batches.
+    its own checks.  Claims of other batches are ignored, since a rejected
+    batch adds nothing.  Returns batch_id of the accepted batches.
     """
     # Both inputs are small (one row per batch and key); freezing them keeps
-    # every round from re-reading the feeds they were derived from.
-    claims = _keep(claims.select("batch_id", "_key").distinct())
+    # every round from re-reading the feeds they were derived from.  The
+    # candidates are kept first so that restricting the claims reuses them.
     batches = _keep(candidates.select("batch_id").distinct())
+    claims = _keep(claims.select("batch_id", "_key").distinct()
+                   .join(batches, "batch_id", "left_semi"))
     claiming = claims.select("batch_id").distinct().withColumn("_claims", F.lit(True))
     # A batch that claims no key conflicts with nothing.
     status = _keep(batches.join(claiming, "batch_id", "left").select(

@@ -55,8 +55,7 @@ def _bad_batches(rows: DataFrame, cond) -> DataFrame:
 def _claimed_in_order(rows: DataFrame, bad: DataFrame, keys: DataFrame) -> DataFrame:
     """Accepted batches: not ``bad`` and no key taken by an earlier accepted batch."""
     candidates = rows.select("batch_id").distinct().join(bad, "batch_id", "left_anti")
-    claims = keys.join(candidates, "batch_id", "left_semi")
-    return resolve_in_order(claims, candidates)
+    return resolve_in_order(keys, candidates)
 
 
 # ------------------------------------------------------------- inserts

@@ -30,6 +30,11 @@ def test_rejected_candidates_free_their_keys(spark):
     assert accepted(spark, [(2, "x")], [2]) == [2]
 
 
+def test_claims_of_failed_batches_are_ignored(spark):
+    # batch 1 claims x but failed its own checks, so it never takes x
+    assert accepted(spark, [(1, "x"), (2, "x"), (3, "x")], [2, 3]) == [2]
+
+
 def test_batch_without_claims_is_accepted(spark):
     assert accepted(spark, [(1, "x")], [1, 2]) == [1, 2]
 
