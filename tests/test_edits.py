@@ -98,3 +98,39 @@ def test_rename_and_remove(spark, wh):
     assert sorted(r["movie_id"] for r in edits.delete_movies(wh, changes).collect()) == ["tt1", "tt2", "tt3"]
     # no cascade: the link table still names the deleted film
     assert wh.movie_directors.where("movie_id = 'tt4'").count() == 2
+
+
+def test_apply_change_batches_writes_every_table(spark, wh):
+    from reelhouse.session import scratch_dir
+    changes = spark.createDataFrame([
+        change(1, 1, "add_movie", movie_id="tt5", movie_name="New"),
+        change(2, 2, "add_movie", movie_id="tt1", movie_name="Old"),          # exists: rejected
+        change(3, 3, "update_rating", movie_id="tt5", rating=Decimal("6.5")),  # the film batch 1 added
+        change(4, 4, "delete_movie", movie_id="tt4"),
+        change(5, 5, "add_director", director_id="d9", director="Dee", movie_id="tt3"),
+        change(6, 6, "rename_nominee", nomineeids="s1", name=" Samuel "),
+        change(7, 7, "remove_star", movie_id="tt1", star_id="s2"),
+        change(8, 8, "add_nominee", nomineeids="p9", name="Neo", nominee_type="PERSON"),
+        change(9, 9, "delete_film", movie_id="tt1"),                             # nominated: blocked
+    ], CHANGE_SCHEMA)
+    out = scratch_dir(spark, "apply-test")
+    summary = {(r["batch_id"], r["action"]): (r["requests"], r["applied"])
+               for r in edits.apply_change_batches(spark, wh, changes, out).collect()}
+    assert summary[(2, "add_movie")] == (1, False)
+    assert all(applied for key, (_, applied) in summary.items() if key != (2, "add_movie"))
+
+    def table(name):
+        return spark.read.parquet(f"{out}/{name}")
+
+    ratings = {r["movie_id"]: r["rating"] for r in table("imdb_movies").collect()}
+    assert sorted(ratings) == ["tt1", "tt2", "tt3", "tt5"] and ratings["tt5"] == Decimal("6.5")
+    assert ("d9", "Dee") in [(r["director_id"], r["director"]) for r in table("directors").collect()]
+    assert ("tt3", "d9") in [(r["movie_id"], r["director_id"]) for r in table("movie_directors").collect()]
+    links = [(r["movie_id"], r["star_id"]) for r in table("movie_stars").collect()]
+    assert ("tt1", "s2") not in links and ("tt1", "s1") in links
+    names = [r["name"] for r in table("nominees").collect()]
+    assert " Samuel " in names and "Neo" in names and "Sam" not in names
+    assert table("films").where("filmid = 'tt1'").count() == 2
+    log = [(r["log_id"], r["action"], r["status"]) for r in table("transaction_log").orderBy("log_id").collect()]
+    # one insert, then the blocked delete once per films row of tt1
+    assert log == [(1, "INSERT MOVIE", "SUCCESS"), (2, "DELETE MOVIE", "FAILED"), (3, "DELETE MOVIE", "FAILED")]
