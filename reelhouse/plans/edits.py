@@ -18,6 +18,7 @@ log_id follows (batch_id, change_id).
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -259,8 +260,13 @@ def apply_change_batches(spark: SparkSession, wh: Warehouse, changes: DataFrame,
         "films": delete_films_guarded(wh, changes),
         "transaction_log": _number_log(entries, changes).orderBy(F.col("log_id").desc()),
     }
-    for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    # The writes are independent jobs: submitted together, the scheduler runs
+    # them side by side instead of leaving the cluster idle between them.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        writes = [pool.submit(df.write.mode("overwrite").parquet, os.path.join(out_dir, name))
+                  for name, df in outputs.items()]
+        for write in writes:
+            write.result()
 
     applied = (movie_adds.select("batch_id", "action")
                .unionByName(director_adds.select("batch_id", "action"))
