@@ -17,9 +17,6 @@ log_id follows (batch_id, change_id).
 
 from __future__ import annotations
 
-import os
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +24,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators.batches import resolve_in_order
 from reelhouse.operators.checks import any_over_limit, repeated_within
 from reelhouse.operators.keys import assign_ids
-from reelhouse.plans.warehouse import Warehouse
+from reelhouse.plans.warehouse import Warehouse, write_all
 from reelhouse.schemas import (
     DELETE_ACTION, DELETE_BLOCKED_MESSAGE, DIRECTOR_LIMITS, FAILED_STATUS, IMDB_MOVIE_COLUMNS,
     IMDB_MOVIE_LIMITS, INSERT_ACTION, MOVIE_DIRECTOR_LIMITS, NOMINEE_LIMITS, SUCCESS_STATUS,
@@ -262,11 +259,7 @@ def apply_change_batches(spark: SparkSession, wh: Warehouse, changes: DataFrame,
     }
     # The writes are independent jobs: submitted together, the scheduler runs
     # them side by side instead of leaving the cluster idle between them.
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        writes = [pool.submit(df.write.mode("overwrite").parquet, os.path.join(out_dir, name))
-                  for name, df in outputs.items()]
-        for write in writes:
-            write.result()
+    write_all(outputs, out_dir)
 
     applied = (movie_adds.select("batch_id", "action")
                .unionByName(director_adds.select("batch_id", "action"))

@@ -14,6 +14,7 @@ store them.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -223,8 +224,19 @@ CATALOGUE_TABLES = ["directors", "movie_directors", "stars", "movie_stars", "gen
                     "movie_genres", "imdb_movies"]
 
 
+def write_all(frames: dict[str, DataFrame], out_dir: str) -> None:
+    """Write each frame to ``out_dir/<name>``, all write jobs submitted together."""
+    if not frames:
+        return
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        writes = [pool.submit(df.write.mode("overwrite").parquet, os.path.join(out_dir, name))
+                  for name, df in frames.items()]
+        for write in writes:
+            write.result()
+
+
 def write_tables(wh: Warehouse, names: list[str], out_dir: str) -> dict[str, str]:
-    """Write warehouse tables as Parquet folders below ``out_dir``, in order.
+    """Write warehouse tables as Parquet folders below ``out_dir``.
 
     The order matters where one table's ids feed another: categories before
     nominations, genres before movie_genres.  The later table is built from
@@ -239,16 +251,21 @@ def write_tables(wh: Warehouse, names: list[str], out_dir: str) -> dict[str, str
     if any(n in AWARD_TABLES for n in names) and "awards" not in wh._built:
         stored._built["awards"] = tables.current_awards(wh.award_rows).persist(StorageLevel.MEMORY_AND_DISK)
         kept.append(stored._built["awards"])
-    for name in names:
-        path = os.path.join(out_dir, name)
-        if name == "nominations" and "categories" in paths:
-            df = build_nominations(stored.awards, spark.read.parquet(paths["categories"]))
-        elif name == "movie_genres" and "genres" in paths:
-            df = build_movie_genres(wh.listing_rows, spark.read.parquet(paths["genres"]))
-        else:
-            df = stored.table(name)
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
+    # Tables built from another stored table wait for it; the rest are
+    # independent jobs, written side by side.
+    needs = {"nominations": "categories", "movie_genres": "genres"}
+    later = [n for n in names if needs.get(n) in names]
+    for wave in ([n for n in names if n not in later], later):
+        frames = {}
+        for name in wave:
+            if name == "nominations" and "categories" in paths:
+                frames[name] = build_nominations(stored.awards, spark.read.parquet(paths["categories"]))
+            elif name == "movie_genres" and "genres" in paths:
+                frames[name] = build_movie_genres(wh.listing_rows, spark.read.parquet(paths["genres"]))
+            else:
+                frames[name] = stored.table(name)
+        write_all(frames, out_dir)
+        paths.update({name: os.path.join(out_dir, name) for name in wave})
     for df in kept:
         df.unpersist()
     return paths
