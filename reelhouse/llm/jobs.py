@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import language, pieces, simhash
+from reelhouse.llm import language, pieces, simhash, toxicity
 from reelhouse.llm.common import id_fold, table
 
 
@@ -42,3 +42,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     profiles = language.learn_profiles(docs.where(id_fold(5) != 0))
     return language.language_mix(docs, profiles).select(
         "doc_id", (id_fold(5) == 0).alias("held_out"), "lang_pred", "score", "mix")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; labels of one id fold in five teach nothing."""
+    docs = table(spark, folder, "documents")
+    labels = table(spark, folder, "labels").where(id_fold(5) != 0).select("doc_id", "toxic")
+    lexicon = toxicity.learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, lexicon).select(
+        "doc_id", (id_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
