@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,3 +39,18 @@ def blocks(sizes: Iterable[int], limit: int) -> Iterator[tuple[int, int]]:
         total += size
     if total or last >= first:
         yield first, last + 1
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet below ``spark.checkpoint.dir`` and read back.
+
+    The folder is shared by the whole cluster, so the rows outlive any
+    executor, and later plans read only the columns that they use.
+    """
+    spark = df.sparkSession
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        raise ValueError("spark.checkpoint.dir must name a folder that the whole cluster shares")
+    path = f"{folder}/stored-{uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

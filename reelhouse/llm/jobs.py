@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import language, pieces, simhash, toxicity
+from reelhouse.llm import language, likelihood, pieces, simhash, toxicity
 from reelhouse.llm.common import id_fold, table
 
 
@@ -51,3 +51,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     lexicon = toxicity.learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
     return toxicity.score_toxicity(docs, lexicon).select(
         "doc_id", (id_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+    """Log10 probability of every document; one id fold in seven teaches nothing."""
+    scored = likelihood.score_texts(table(spark, folder, "documents"), id_fold(7) != 2,
+                                    vocabulary("piece_bpe_32k.model", vocabularies), class_col="lang")
+    return scored.select("doc_id", (id_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
