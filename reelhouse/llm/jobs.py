@@ -7,13 +7,14 @@ files as ``vocabularies``, by default the one ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import base64
 import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import language, likelihood, pieces, simhash, toxicity
+from reelhouse.llm import language, likelihood, neighbours, packing, pieces, simhash, toxicity, vector_duplicates
 from reelhouse.llm.common import id_fold, table
 
 
@@ -59,3 +60,27 @@ def document_likelihoods(spark: SparkSession, folder: str, vocabularies: str | N
                                     vocabulary("piece_bpe_32k.model", vocabularies), class_col="lang")
     return scored.select("doc_id", (id_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding, at a cosine of 0.95 or more."""
+    groups = vector_duplicates.vector_groups(table(spark, folder, "embeddings"), 0.95)
+    return groups.select(F.col("id").alias("vec_id"), "n_links", "component_id",
+                         (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of one row in twenty, by inner product."""
+    rows = table(spark, folder, "embeddings")
+    return neighbours.nearest(rows, F.col("vec_id") % 20 == 0).withColumnRenamed("id", "vec_id")
+
+
+def byte_ranks(folder: str | None = None) -> dict[bytes, int]:
+    """The byte-level vocabulary ``byte_bpe_50k``, as ranks."""
+    lines = vocabulary("byte_bpe_50k.tiktoken", folder).splitlines()
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+def packed_documents(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+    """Every document's tokens, packed into sequences of at most 1024."""
+    return packing.pack_texts(table(spark, folder, "documents"), byte_ranks(vocabularies), end=2, length=1024)
