@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import language, likelihood, neighbours, packing, pieces, simhash, toxicity, vector_duplicates
+from reelhouse.llm import language, likelihood, neighbours, packing, pieces, repeats, simhash, toxicity, vector_duplicates
 from reelhouse.llm.common import id_fold, table
 
 
@@ -84,3 +84,8 @@ def byte_ranks(folder: str | None = None) -> dict[bytes, int]:
 def packed_documents(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
     """Every document's tokens, packed into sequences of at most 1024."""
     return packing.pack_texts(table(spark, folder, "documents"), byte_ranks(vocabularies), end=2, length=1024)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that earlier ones hold."""
+    return repeats.remove_repeats(table(spark, folder, "documents"), 50).drop("text", "text_hash")
