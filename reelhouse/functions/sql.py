@@ -1,8 +1,8 @@
 """The warehouse's lookup functions as Spark SQL functions.
 
-``register_sql_functions`` exposes the warehouse tables as temporary views
-and defines four SQL functions over them, so they can be called from SQL
-text, per row, laterally or in subqueries:
+``register_sql_functions`` exposes the matching reports as temporary views and
+defines four SQL functions that look up rows in them, so they can be called
+from SQL text, per row, laterally or in subqueries:
 
 * ``get_nomination_count(film_id)`` -> INT: nominations of a film id (0 if none)
 * ``get_movies_by_director(director_id)`` -> TABLE(movie_id, movie_name)
@@ -18,35 +18,30 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-WAREHOUSE_VIEWS = ["films", "categories", "nominations", "imdb_movies", "movie_directors",
-                   "movie_stars", "stars", "directors"]
-
-SQL_FUNCTIONS = [
-    """CREATE OR REPLACE TEMPORARY FUNCTION get_nomination_count(film_id STRING)
-       RETURNS INT
-       RETURN (SELECT CAST(count(*) AS INT) FROM nominations n WHERE n.filmid = film_id)""",
-    """CREATE OR REPLACE TEMPORARY FUNCTION get_movies_by_director(p_director_id STRING)
-       RETURNS TABLE (movie_id STRING, movie_name STRING)
-       RETURN SELECT m.movie_id, m.movie_name
-              FROM movie_directors md JOIN imdb_movies m ON md.movie_id = m.movie_id
-              WHERE md.director_id = p_director_id""",
-    """CREATE OR REPLACE TEMPORARY FUNCTION get_movie_stars(p_movie_id STRING)
-       RETURNS TABLE (star_id STRING, star_name STRING)
-       RETURN SELECT s.star_id, s.star
-              FROM movie_stars ms JOIN stars s ON ms.star_id = s.star_id
-              WHERE ms.movie_id = p_movie_id""",
-    """CREATE OR REPLACE TEMPORARY FUNCTION get_oscar_winners()
-       RETURNS TABLE (film STRING, category STRING)
-       RETURN SELECT f.film, c.category
-              FROM nominations n JOIN films f ON n.filmid = f.filmid
-              JOIN categories c ON n.category_id = c.category_id
-              WHERE n.winner = TRUE""",
+from reelhouse.plans import reports
+
+LOOKUP_VIEWS = {
+    "film_nomination_counts": reports.nomination_count_by_film,
+    "director_filmographies": reports.movies_by_director,
+    "movie_casts": reports.movie_stars_by_movie,
+    "winning_titles": reports.oscar_winners,
+}
+
+# name, parameter, result type, result
+LOOKUPS = [
+    ("get_nomination_count", "wanted STRING", "INT",
+     "coalesce((SELECT any_value(nomination_count) FROM film_nomination_counts WHERE film_id = wanted), 0)"),
+    ("get_movies_by_director", "wanted STRING", "TABLE (movie_id STRING, movie_name STRING)",
+     "SELECT movie_id, movie_name FROM director_filmographies WHERE director_id = wanted"),
+    ("get_movie_stars", "wanted STRING", "TABLE (star_id STRING, star_name STRING)",
+     "SELECT star_id, star_name FROM movie_casts WHERE movie_id = wanted"),
+    ("get_oscar_winners", "", "TABLE (film STRING, category STRING)", "TABLE winning_titles"),
 ]
 
 
 def register_sql_functions(spark: SparkSession, wh) -> None:
-    """Register the warehouse views and the four SQL functions in the session."""
-    for name in WAREHOUSE_VIEWS:
-        wh.table(name).createOrReplaceTempView(name)
-    for statement in SQL_FUNCTIONS:
-        spark.sql(statement)
+    """Register the reports' views and the four SQL functions in the session."""
+    for name, report in LOOKUP_VIEWS.items():
+        report(wh).createOrReplaceTempView(name)
+    for name, parameter, kind, result in LOOKUPS:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameter}) RETURNS {kind} RETURN {result}")

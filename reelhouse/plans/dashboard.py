@@ -248,7 +248,7 @@ def director_stats(f: DataFrame) -> DataFrame:
 
 def director_summary(f: DataFrame) -> DataFrame:
     """Per director string (lists unsplit, NULL a group): films, mean, votes, wins."""
-    return director_stats(f).orderBy(F.col("avg_rating").desc_nulls_last())
+    return director_stats(f).orderBy(F.col("avg_rating").desc_nulls_last(), "director")
 
 
 def top_directors(f: DataFrame, min_movies: int = 2, k: int = 10) -> DataFrame:
@@ -286,20 +286,14 @@ def top_actors_by_wins(f: DataFrame, k: int = 10) -> DataFrame:
 
 # ------------------------------------------------------- approximations
 
-def approx_distinct_per_group(rows: DataFrame, keys: Sequence[str], value: str,
-                              out: str, rsd: float = 0.01, threshold: int = 64) -> DataFrame:
-    """Approximate distinct ``value`` per group, exact for small groups.
+def approx_distinct_per_group(rows: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+    """Approximate distinct ``value`` per group, by one sketch of 2^14 registers.
 
-    HyperLogLog++ at ``rsd`` keeps large groups within a few rsd of the truth;
-    groups whose estimate is below ``threshold`` (where a single register
-    collision would show) are recounted exactly over their own rows only.
+    The sketch lists its values while they are few, so small groups are exact;
+    large ones stay within about 1% of the truth.
     """
-    est = rows.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < threshold).select(*keys)
-    exact = (rows.join(small, list(keys), "left_semi")
-             .groupBy(*keys).agg(F.countDistinct(value).alias("_exact")))
-    return (est.join(exact, list(keys), "left")
-            .select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias(out)))
+    sketch = F.hll_sketch_agg(F.col(value), F.lit(14))
+    return rows.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).cast("long").alias(out))
 
 
 def approx_winning_titles_per_year(f: DataFrame) -> DataFrame:

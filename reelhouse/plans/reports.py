@@ -5,7 +5,8 @@ repeated film, ceremony and nominee rows cause.  Where a report only counts a
 fan-out, it is computed as a product of per-key counts instead of
 materialising the quadratic join; where it only needs existence, it uses a
 semi join instead of join-then-distinct.  Sorted outputs spell out the NULL
-placement.
+placement; where the sort column has few values, a second one breaks ties, so
+that the range partitions of the sort can split them.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def ceremony_nominations(wh: Warehouse) -> DataFrame:
     noms = wh.nominations.select("ceremony", "nomid", "winner")
     return (wh.ceremonies.join(noms, "ceremony", "left")
             .select("ceremony", "year", "class", "nomid", "winner")
-            .orderBy(F.col("ceremony").asc_nulls_last()))
+            .orderBy(F.col("ceremony").asc_nulls_last(), "nomid"))
 
 
 def category_nominations(wh: Warehouse) -> DataFrame:
@@ -151,7 +152,7 @@ def nominations_per_film(wh: Warehouse) -> DataFrame:
     return (joined.groupBy("film")
             .agg(F.sum(F.col("_rows") * F.coalesce(F.col("_noms"), F.lit(0)))
                  .cast("long").alias("total_nominations"))
-            .orderBy(F.col("total_nominations").desc()))
+            .orderBy(F.col("total_nominations").desc(), "film"))
 
 
 def nominations_per_film_deduped(wh: Warehouse) -> DataFrame:
@@ -161,7 +162,7 @@ def nominations_per_film_deduped(wh: Warehouse) -> DataFrame:
     joined = ids.join(noms, "filmid", "left")
     return (joined.groupBy("film")
             .agg(F.countDistinct("nomid").cast("long").alias("total_nominations"))
-            .orderBy(F.col("total_nominations").desc()))
+            .orderBy(F.col("total_nominations").desc(), "film"))
 
 
 def wins_per_ceremony_year(wh: Warehouse) -> DataFrame:
@@ -193,7 +194,7 @@ def top_rated_nominated(wh: Warehouse) -> DataFrame:
     nominated = wh.films.select(F.col("filmid").alias("movie_id"))
     return (wh.imdb_movies.join(nominated, "movie_id", "left_semi")
             .select("movie_name", "rating").distinct()
-            .orderBy(F.col("rating").desc_nulls_first()))
+            .orderBy(F.col("rating").desc_nulls_first(), "movie_name"))
 
 
 def multi_director_movies(wh: Warehouse) -> DataFrame:
@@ -226,7 +227,7 @@ def above_average_movies(wh: Warehouse) -> DataFrame:
     total = movies.select(F.sum("rating")).scalar()
     n = movies.select(F.count("rating")).scalar()
     return (movies.where(F.col("rating") * n > total).select("movie_name", "rating")
-            .orderBy(F.col("rating").desc_nulls_last()))
+            .orderBy(F.col("rating").desc_nulls_last(), "movie_name"))
 
 
 def category_frequency(wh: Warehouse) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -66,17 +65,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame so later reads see exactly the same rows.
+    """Write a DataFrame to the shared folder and read it back.
 
-    A reliable checkpoint (which also cuts the lineage) when the context has
-    a checkpoint folder; otherwise the rows are persisted (memory, then disk)
-    and materialised once.
+    Later reads see exactly the same rows, also after executors are lost, and
+    the lineage ends at the written files.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    path = scratch_dir(df.sparkSession, "frozen")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:

@@ -43,10 +43,9 @@ AWARD_EXPORT_TYPES = {
     "filmid": "string", "name": "string", "nomineeids": "string", "winner": "string",
 }
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
-_RECORD = f"^{_FIELD}(?:,{_FIELD})*$"
-# A comma outside quotes is followed by an even number of quotes.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Possessive repeats: a field of any length is matched without backtracking or recursion.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_RECORD = f"^{_FIELD}(?:,{_FIELD})*+$"
 _NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
@@ -66,7 +65,8 @@ def split_record(line: Column) -> Column:
     def clean(f: Column) -> Column:
         body = _unquote(f)
         return F.when(body.isin(*MISSING_MARKERS), F.lit(None).cast("string")).otherwise(body)
-    return F.transform(F.split(line, _SEPARATOR, -1), clean)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), F.lit(1))
+    return F.transform(fields, clean)
 
 
 def _header_names(line: Column, lower: bool) -> Column:

@@ -29,6 +29,14 @@ ODD_LINES = [
 ]
 
 
+def test_very_long_quoted_field_is_quarantined(spark):
+    long_name = (4, "catalogue_export_t.csv", 3, 'tt2,"' + 'long ""name"" ' * 10_000 + '",2000,,,,,,,,,,')
+    lines = spark.createDataFrame([*ODD_LINES[:2], long_name], csv_export.CSV_LINES_SCHEMA)
+    good, bad = csv_export.parse_catalogue(lines)
+    assert [r["movie_id"] for r in good.collect()] == ["tt1"]
+    assert [r["reason"] for r in bad.collect()] == ["movie_name longer than 100"]
+
+
 def test_odd_lines(spark):
     lines = spark.createDataFrame(ODD_LINES, csv_export.CSV_LINES_SCHEMA)
     cat, cat_bad = csv_export.parse_catalogue(lines)

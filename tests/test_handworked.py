@@ -115,6 +115,50 @@ def test_fan_out_reports(wh):
     assert rows(reports.oscar_winners(wh), "film", "category") == [("Alpha", "PICTURE")] * 2
 
 
+def test_joins(wh):
+    def found(df):
+        return sorted(map(tuple, df.collect()), key=str)
+
+    ratings = [tuple(r) for r in reports.film_ratings(wh).collect()]
+    assert ratings == [("Alpha", Decimal("8.0"))] * 2 + [("Beta", Decimal("9.0")), ("Delta", None)]
+    # Three ceremony rows with three nominations, and two rows with one.
+    assert reports.ceremony_nominations(wh).count() == 3 * 3 + 2
+    assert found(reports.category_nominations(wh).select("category", "nomid")) == [
+        ("ACTOR", "a2"), ("ACTOR", "a3"), ("HONORARY", "a5"), ("PICTURE", "a1"), ("SCORE", None)]
+    assert found(reports.nominee_nominations(wh).select("name", "nomid")) == [
+        ("Alpha", "a1"), ("Jo", None), ("Max", "a3"), ("Sam", "a2")]
+    assert found(reports.film_nomination_details(wh)) == [
+        ("Alpha", "2001", "ACTOR", "a2", None), ("Alpha", "2001", "PICTURE", "a1", True),
+        ("Beta", "2005", None, None, None), ("Delta", "2001", "ACTOR", "a3", False)]
+    assert found(reports.movies_with_directors(wh).select("movie_id", "director")) == [
+        ("tt1", "Ann"), ("tt2", "Bo"), ("tt3", "Ann"), ("tt3", "Bo"), ("tt4", "Cy")]
+    assert found(reports.genres_with_movies(wh).select("genre", "movie_name")) == [
+        ("Drama", "Alpha"), ("Drama", "Beta"), ("Film Noir", "Beta"), ("Music", "Alpha"), ("Musical", "Alpha")]
+
+
+def test_reports(wh):
+    def found(df):
+        return [tuple(r) for r in df.collect()]
+
+    assert found(reports.film_nominations(wh)) == [
+        ("Alpha", "2001", "ACTOR", None), ("Alpha", "2001", "PICTURE", True), ("Delta", "2001", "ACTOR", False)]
+    assert found(reports.top_rated_nominated(wh)) == [("Beta", Decimal("9.0")), ("Alpha", Decimal("8.0"))]
+    # Two films named Alpha have one director each: the report counts by title.
+    assert sorted(found(reports.multi_director_movies(wh))) == [("Alpha", 2), ("Beta", 2), ("Gamma", 2)]
+    assert found(reports.above_average_movies(wh)) == [("Beta", Decimal("9.0"))]
+    assert found(reports.category_frequency(wh))[0] == ("ACTOR", 2)
+    # The comma inside "Kim, Jr." shifts the names, so s2 is called "Jr." as well as "Lee"; the smaller name stays.
+    assert found(reports.stars_in_winning_films(wh).orderBy("star")) == [("Jr.",), ("Sam",)]
+
+
+def test_small_groups_have_exact_distinct_counts(spark):
+    sizes = {"a": 1, "b": 19, "c": 20, "d": 1000}
+    values = spark.createDataFrame([(k, f"title {i}") for k, n in sizes.items() for i in range(n)] * 2, "k string, v string")
+    got = {r.k: r.n for r in dashboard.approx_distinct_per_group(values, ["k"], "v", "n").collect()}
+    assert {k: got[k] for k in "abc"} == {"a": 1, "b": 19, "c": 20}
+    assert abs(got["d"] - 1000) <= 20
+
+
 def test_guarded_delete_logs_blocked_rows(spark, wh):
     changes = spark.createDataFrame(
         [change(1, 1, "delete_film", movie_id="tt1"), change(2, 1, "delete_film", movie_id="tt3")],
