@@ -59,7 +59,7 @@ def assign_ids(df: DataFrame, order: Sequence[Column | str], id_col: str,
     partitioned on the order, each partition numbers its rows locally, and the
     per-partition counts (one small row per partition) become offsets.  No
     step moves all rows to one task, unlike a window without a partition.
-    The numbered rows are checkpointed, so this runs one job when called.
+    The numbered rows are written to the shared folder, so this runs one job when called.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
@@ -67,8 +67,7 @@ def assign_ids(df: DataFrame, order: Sequence[Column | str], id_col: str,
     tagged = (tagged.withColumn("_part", F.shiftright(F.col("_mid"), 33))
               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
     # The counts and the numbering must see the same partitions; evaluating
-    # the range exchange twice could partition differently, so freeze them
-    # (a reliable checkpoint in the shared checkpoint folder).
+    # the range exchange twice could partition differently, so freeze them.
     tagged = freeze(tagged)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
