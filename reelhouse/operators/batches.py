@@ -8,33 +8,19 @@ earliest claimant that is not rejected is found with one aggregate; a batch
 that is that claimant for all its keys is accepted, and a batch that has a key
 whose earliest claimant is an accepted earlier batch is rejected.  Every
 round decides at least the earliest undecided batch, and in practice one or
-two rounds decide all.  Round states are small and persisted; every few
-rounds the state is checkpointed, so the lineage stays short and a lost
-executor only repeats the rounds since the last checkpoint.
+two rounds decide all.  The state of each round is small; it is written to the
+shared folder, so plans do not grow with the rounds and a lost executor
+repeats nothing.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.session import freeze
 
 UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
-CHECKPOINT_EVERY = 8
-
-
-def _keep(df: DataFrame) -> DataFrame:
-    """Persist a small intermediate and materialise it once."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
-    return df
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a small intermediate and cut its lineage."""
-    return freeze(df)
 
 
 def resolve_in_order(claims: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -48,15 +34,14 @@ def resolve_in_order(claims: DataFrame, candidates: DataFrame) -> DataFrame:
     # Both inputs are small (one row per batch and key); freezing them keeps
     # every round from re-reading the feeds they were derived from.  The
     # candidates are kept first so that restricting the claims reuses them.
-    batches = _keep(candidates.select("batch_id").distinct())
-    claims = _keep(claims.select("batch_id", "_key").distinct()
-                   .join(batches, "batch_id", "left_semi"))
+    batches = freeze(candidates.select("batch_id").distinct())
+    claims = freeze(claims.select("batch_id", "_key").distinct()
+                    .join(batches, "batch_id", "left_semi"))
     claiming = claims.select("batch_id").distinct().withColumn("_claims", F.lit(True))
     # A batch that claims no key conflicts with nothing.
-    status = _keep(batches.join(claiming, "batch_id", "left").select(
+    status = freeze(batches.join(claiming, "batch_id", "left").select(
         "batch_id",
         F.when(F.col("_claims"), F.lit(UNDECIDED)).otherwise(F.lit(ACCEPTED)).alias("_status")))
-    rounds = 0
     while True:
         undecided = status.where(F.col("_status") == UNDECIDED).limit(1).count()
         if undecided == 0:
@@ -76,9 +61,6 @@ def resolve_in_order(claims: DataFrame, candidates: DataFrame) -> DataFrame:
             F.when(F.col("_lost") == 1, F.lit(REJECTED))
             .when(F.col("_won") == 1, F.lit(ACCEPTED))
             .otherwise(F.lit(UNDECIDED)).alias("_new"))
-        rounds += 1
-        nxt = (status.join(decided, "batch_id", "left")
-               .select("batch_id", F.coalesce(F.col("_new"), F.col("_status")).alias("_status")))
-        previous, status = status, (_cut(nxt) if rounds % CHECKPOINT_EVERY == 0 else _keep(nxt))
-        previous.unpersist()
+        status = freeze(status.join(decided, "batch_id", "left")
+                        .select("batch_id", F.coalesce(F.col("_new"), F.col("_status")).alias("_status")))
     return status.where(F.col("_status") == ACCEPTED).select("batch_id")

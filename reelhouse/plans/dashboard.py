@@ -85,18 +85,22 @@ _FRAMES: dict = {}
 
 
 def cached_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard frame of a data folder, built once per session and persisted.
+    """The dashboard frame of a data folder, persisted and built once for the files that it holds.
 
     Every dashboard page reads the same frame, so it is kept (memory, then
     disk) instead of being rebuilt per page; lost blocks are recomputed from
     lineage.
     """
     key = (spark.sparkContext.applicationId, data_dir)
-    frame = _FRAMES.get(key)
-    if frame is None:
+    files = tables.feed_files(spark, data_dir)
+    known, frame = _FRAMES.get(key, (None, None))
+    if known != files:
+        if frame is not None:
+            frame.unpersist()
+            tables.refresh_feeds(spark, data_dir)
         frame = build_frame(tables.listings(spark, data_dir), tables.award_rows(spark, data_dir))
         frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-        _FRAMES[key] = frame
+        _FRAMES[key] = (files, frame)
     return frame
 
 

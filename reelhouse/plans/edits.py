@@ -17,8 +17,7 @@ log_id follows (batch_id, change_id).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.batches import resolve_in_order
@@ -29,6 +28,7 @@ from reelhouse.schemas import (
     DELETE_ACTION, DELETE_BLOCKED_MESSAGE, DIRECTOR_LIMITS, FAILED_STATUS, IMDB_MOVIE_COLUMNS,
     IMDB_MOVIE_LIMITS, INSERT_ACTION, MOVIE_DIRECTOR_LIMITS, NOMINEE_LIMITS, SUCCESS_STATUS,
 )
+from reelhouse.session import freeze
 
 ADD_MOVIE = "add_movie"
 UPDATE_RATING = "update_rating"
@@ -58,21 +58,34 @@ def _claimed_in_order(rows: DataFrame, bad: DataFrame, keys: DataFrame) -> DataF
 
 # ------------------------------------------------------------- inserts
 
-def accepted_movie_inserts(wh: Warehouse, changes: DataFrame) -> DataFrame:
+def _with_last_delete(changes: DataFrame) -> DataFrame:
+    """add_movie requests with the latest earlier batch that deletes their film, as ``_freed``."""
+    earlier = Window.partitionBy("movie_id").orderBy("batch_id").rangeBetween(Window.unboundedPreceding, -1)
+    deleting = F.when(F.col("action") == DELETE_MOVIE, F.col("batch_id"))
+    return requests_of(changes.where(F.col("action").isin(ADD_MOVIE, DELETE_MOVIE))
+                       .withColumn("_freed", F.max(deleting).over(earlier)), ADD_MOVIE)
+
+
+def accepted_movie_inserts(wh: Warehouse, changes: DataFrame, after_deletes: bool = False) -> DataFrame:
     """add_movie requests of accepted batches.
 
     A batch is rejected when a request has a NULL id, an id repeated within
     the batch (re-sent requests included), an id already in imdb_movies or
     added by an earlier accepted batch, or a value over its length limit.
+    With ``after_deletes`` a delete_movie request of an earlier batch frees
+    the id again.
     """
-    rows = requests_of(changes, ADD_MOVIE)
+    rows = (_with_last_delete(changes) if after_deletes
+            else requests_of(changes, ADD_MOVIE).withColumn("_freed", F.lit(None).cast("long")))
     existing = wh.imdb_movies.select("movie_id").withColumn("_exists", F.lit(True))
     checked = rows.join(existing, "movie_id", "left")
     bad = (_bad_batches(checked, F.col("movie_id").isNull() | any_over_limit(IMDB_MOVIE_LIMITS)
-                        | F.coalesce(F.col("_exists"), F.lit(False)))
+                        | (F.coalesce(F.col("_exists"), F.lit(False)) & F.col("_freed").isNull()))
            .unionByName(repeated_within(rows, ["batch_id"], ["movie_id"])).distinct())
-    accepted = _claimed_in_order(rows, bad, rows.select("batch_id", F.col("movie_id").alias("_key")))
-    return rows.join(accepted, "batch_id", "left_semi")
+    # An id is claimed once between two deletes of its film.
+    claim = F.array("movie_id", F.coalesce(F.col("_freed").cast("string"), F.lit("")))
+    accepted = _claimed_in_order(rows, bad, rows.select("batch_id", claim.alias("_key")))
+    return rows.drop("_freed").join(accepted, "batch_id", "left_semi")
 
 
 def add_movies(wh: Warehouse, changes: DataFrame) -> DataFrame:
@@ -224,32 +237,63 @@ def audit_log(wh: Warehouse, changes: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------- the whole job
 
+def _latest_since(rows: DataFrame, requests: DataFrame, key: str, value: str) -> DataFrame:
+    """``rows(_since, ...)`` with ``value`` from the latest accepted request that came after the row.
+
+    ``_since`` is the batch that added the row, NULL for rows of the warehouse.
+    """
+    bad = repeated_within(requests, ["batch_id"], [key])
+    last = (requests.join(bad, "batch_id", "left_anti").groupBy(key)
+            .agg(F.max_by(F.struct("batch_id", F.col(value).alias("value")), "batch_id").alias("_last")))
+    applies = F.col("_last").isNotNull() & (F.col("_since").isNull() | (F.col("_last.batch_id") >= F.col("_since")))
+    return rows.join(last, key, "left").withColumn(
+        value, F.when(applies, F.col("_last.value")).otherwise(F.col(value))).drop("_last")
+
+
+def movies_after(wh: Warehouse, changes: DataFrame, added: DataFrame) -> DataFrame:
+    """imdb_movies after all batches in order, given the ``added`` requests that were accepted.
+
+    Only rows that no later batch deletes are left, each with the latest
+    rating set since it was added.
+    """
+    deleted = requests_of(changes, DELETE_MOVIE).groupBy("movie_id").agg(F.max("batch_id").alias("_deleted"))
+    rows = (wh.imdb_movies.select(*IMDB_MOVIE_COLUMNS, F.lit(None).cast("long").alias("_since"))
+            .unionByName(added.select(*IMDB_MOVIE_COLUMNS, F.col("batch_id").alias("_since"))))
+    left = rows.join(deleted, "movie_id", "left").where(
+        F.col("_deleted").isNull() | (F.col("_since") > F.col("_deleted")))
+    return _latest_since(left, requests_of(changes, UPDATE_RATING), "movie_id", "rating").select(
+        *(F.col(c).cast("decimal(2,1)") if c == "rating" else F.col(c) for c in IMDB_MOVIE_COLUMNS))
+
+
+def nominees_after(wh: Warehouse, changes: DataFrame) -> DataFrame:
+    """nominees after all batches in order: each row has the latest name set since it was added."""
+    requests = requests_of(changes, ADD_NOMINEE)
+    bad = _bad_batches(requests, any_over_limit(NOMINEE_LIMITS))
+    columns = ["nomineeids", "name", "nominee_type"]
+    rows = (wh.nominees.select(*columns, F.lit(None).cast("long").alias("_since"))
+            .unionByName(requests.join(bad, "batch_id", "left_anti")
+                         .select(*columns, F.col("batch_id").alias("_since"))))
+    return _latest_since(rows, requests_of(changes, RENAME_NOMINEE), "nomineeids", "name").select(*columns)
+
+
 def apply_change_batches(spark: SparkSession, wh: Warehouse, changes: DataFrame,
                          out_dir: str) -> DataFrame:
     """Apply every action of the request table and write the changed tables.
 
-    Writes imdb_movies (inserts, rating updates and deletes applied in that
-    order of precedence: inserted rows, then new ratings, minus deleted ids),
-    directors and movie_directors, movie_stars, nominees (renames, then
-    appended rows), films and the transaction log below ``out_dir``.  Returns
-    one row per (batch_id, action) with the number of requests and whether
-    the batch's requests of that action were applied.
+    The result is that of applying the batches one by one by ``batch_id``;
+    within a batch, rows are added first, then updated, then deleted.  Writes
+    imdb_movies, directors, movie_directors, movie_stars, nominees, films and
+    the transaction log below ``out_dir``.  Returns one row per (batch_id,
+    action) with the number of requests and whether the batch's requests of
+    that action were applied.
     """
     # The ordered acceptance runs once per action; everything below reuses it.
-    movie_adds = accepted_movie_inserts(wh, changes).persist(StorageLevel.MEMORY_AND_DISK)
-    director_adds = accepted_director_inserts(wh, changes).persist(StorageLevel.MEMORY_AND_DISK)
-    movies = wh.imdb_movies.select(*IMDB_MOVIE_COLUMNS).unionByName(movie_adds.select(*IMDB_MOVIE_COLUMNS))
-    grown = Warehouse(wh.listing_rows, wh.award_rows, cache=False)
-    grown._built.update(wh._built)
-    grown._built["imdb_movies"] = movies
-    movies = delete_movies(grown, changes)
-    grown._built["imdb_movies"] = movies
-    movies = update_ratings(grown, changes)
+    movie_adds = freeze(accepted_movie_inserts(wh, changes, after_deletes=True))
+    director_adds = freeze(accepted_director_inserts(wh, changes))
+    movies = movies_after(wh, changes, movie_adds)
     directors = wh.directors.unionByName(director_adds.select("director_id", "director"))
     links = wh.movie_directors.unionByName(director_adds.select("movie_id", "director_id"))
-    renamed = rename_nominees(wh, changes)
-    grown._built["nominees"] = renamed
-    nominees = add_nominees(grown, changes)
+    nominees = nominees_after(wh, changes)
     entries = _blocked_delete_entries(wh, changes).unionByName(_insert_entries_of(movie_adds))
     outputs = {
         "imdb_movies": movies, "directors": directors, "movie_directors": links,

@@ -4,20 +4,21 @@
 (listings, award_rows, csv_lines, change_requests, filter_requests).  Jobs
 that write tables write below a fresh folder under ``spark.checkpoint.dir``.
 Warehouse tables and the dashboard frame are built once per session and data
-folder and persisted, since most jobs read them.
+folder and persisted, since most jobs read them; they are built anew when the
+folder's files change.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions.columns import winner_flag
 from reelhouse.plans import clustered, dashboard, density, edits, reports, requests, warehouse
 from reelhouse.plans.dashboard import Filters
-from reelhouse.session import scratch_dir
+from reelhouse.session import scratch_dir, shared_dir
 from reelhouse.sources import csv_export, tables
 from reelhouse.streaming import upsert
 
@@ -25,11 +26,17 @@ _WAREHOUSES: dict = {}
 
 
 def warehouse_of(spark: SparkSession, data_dir: str) -> warehouse.Warehouse:
-    """The (persisted) warehouse built from a data folder, once per session."""
+    """The (persisted) warehouse of a data folder, built once for the files that it holds."""
     key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _WAREHOUSES:
-        _WAREHOUSES[key] = warehouse.Warehouse.from_dir(spark, data_dir, cache=True)
-    return _WAREHOUSES[key]
+    files = tables.feed_files(spark, data_dir)
+    known, built = _WAREHOUSES.get(key, (None, None))
+    if known != files:
+        if built:
+            built.release()
+            tables.refresh_feeds(spark, data_dir)
+        built = warehouse.Warehouse.from_dir(spark, data_dir, cache=True)
+        _WAREHOUSES[key] = (files, built)
+    return built
 
 
 def frame_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,11 +422,12 @@ def merge_csv_exports(spark, data_dir):
 # --------------------------------------------------------------- streaming
 
 def _stream_job(spark, data_dir, table, keys, order_col, purpose):
+    """Bring the stored table of a feed up to date; table and progress have a fixed place per data folder."""
     schema = tables.read_table(spark, data_dir, table).schema
-    base = scratch_dir(spark, purpose)
-    out = upsert.run_upsert(spark, data_dir, f"{table}.parquet", schema, keys, order_col,
-                            os.path.join(base, "table"), os.path.join(base, "checkpoint"))
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
+    feed = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    base = os.path.join(shared_dir(spark), purpose, feed)
+    return upsert.run_upsert(spark, os.path.join(data_dir, f"{table}.parquet"), schema, keys, order_col,
+                             os.path.join(base, "table"), os.path.join(base, "progress"))
 
 
 def listing_snapshot_stream(spark, data_dir):

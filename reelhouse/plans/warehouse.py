@@ -149,6 +149,11 @@ class Warehouse:
     def from_dir(cls, spark: SparkSession, data_dir: str, cache: bool = False) -> "Warehouse":
         return cls(tables.listings(spark, data_dir), tables.award_rows(spark, data_dir), cache)
 
+    def release(self) -> None:
+        """Free the storage of persisted tables; they are computed again if still used."""
+        for df in self._built.values():
+            df.unpersist()
+
     def _get(self, name, build):
         if name not in self._built:
             df = build()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "reelhouse",
-                  shuffle_partitions: int = 8,
+                  shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None,
                   driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
@@ -25,13 +25,13 @@ def build_session(master: str = "local[*]", app_name: str = "reelhouse",
     ``checkpoint_dir`` is used only when the session names no
     ``spark.checkpoint.dir``; without either, checkpoints go below the table
     warehouse folder, which a cluster places on shared storage.
+    ``shuffle_partitions`` is left to the cluster's settings unless given.
     ``driver_memory`` takes effect only when this call starts the JVM (local
     runs); on a cluster it is set at submit time.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -39,6 +39,8 @@ def build_session(master: str = "local[*]", app_name: str = "reelhouse",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()

@@ -23,7 +23,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from reelhouse.functions.columns import MISSING_MARKERS, strip_unicode, winner_flag
 from reelhouse.schemas import AWARD_LIMITS, LISTING_COLUMNS, LISTING_LIMITS, LISTING_TYPES
@@ -118,12 +118,11 @@ def evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
 def parse_export(lines: DataFrame, prefix: str, types: Mapping[str, str],
                  limits: Mapping[str, int], lower_header: bool,
-                 required: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+                 required: tuple[str, ...] = ()) -> DataFrame:
     """Parse the exports whose file name starts with ``prefix``.
 
-    Returns (typed rows, quarantine).  Typed rows have file, line_no and the
-    ``types`` columns in order; quarantine has line_id, file, line_no, line
-    and reason.
+    Returns line_id, file, line_no, the ``types`` columns in order, and for
+    rejected lines the line and the reason.
     """
     mine = lines.where(F.col("file").startswith(prefix))
     headers = (mine.where(F.col("line_no") == 1)
@@ -160,46 +159,54 @@ def parse_export(lines: DataFrame, prefix: str, types: Mapping[str, str],
         .when(F.size("_header") != n_expected, F.lit(f"header does not have {n_expected} columns"))
     for text, bad in checks:
         reason = reason.when(bad, text)
-    staged = evaluate_once(parsed, {"_reason": reason.otherwise(F.lit(None))}).select(
-        "line_id", "file", "line_no", "line",
-        *[F.col(f"_v_{n}").alias(n) for n in types], "_reason")
-    typed = staged.where(F.col("_reason").isNull()).select(
-        "file", "line_no", *[F.col(n).cast(t).alias(n) for n, t in types.items()])
-    quarantine = staged.where(F.col("_reason").isNotNull()).select(
-        "line_id", "file", "line_no", "line", F.col("_reason").alias("reason"))
-    return typed, quarantine
+    rejected = F.col("_reason").isNotNull()
+    return evaluate_once(parsed, {"_reason": reason.otherwise(F.lit(None))}).select(
+        "line_id", "file", "line_no", *[F.col(f"_v_{n}").cast(t).alias(n) for n, t in types.items()],
+        F.when(rejected, F.col("line")).alias("line"), F.col("_reason").alias("reason"))
 
 
-def parse_catalogue(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed catalogue rows and quarantined catalogue lines."""
+def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, quarantine) of a parsed export."""
+    return (parsed.where(F.col("reason").isNull()).drop("line_id", "line", "reason"),
+            parsed.where(F.col("reason").isNotNull()).select("line_id", "file", "line_no", "line", "reason"))
+
+
+def _catalogue_records(lines: DataFrame) -> DataFrame:
     types = {c: LISTING_TYPES[c] for c in LISTING_COLUMNS}
     return parse_export(lines, CATALOGUE_PREFIX, types, LISTING_LIMITS, lower_header=False)
 
 
-def parse_awards(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed award rows (winner kept as text) and quarantined award lines."""
+def _award_records(lines: DataFrame) -> DataFrame:
     return parse_export(lines, AWARDS_PREFIX, AWARD_EXPORT_TYPES, AWARD_LIMITS,
                         lower_header=True, required=("nomid",))
 
 
-def _write_pair(typed: DataFrame, quarantine: DataFrame, out_dir: str, name: str) -> DataFrame:
-    spark = typed.sparkSession
-    typed_path = os.path.join(out_dir, name)
-    typed.write.mode("overwrite").parquet(typed_path)
-    quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, f"{name}_quarantine"))
-    return spark.read.parquet(typed_path)
+def parse_catalogue(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed catalogue rows and quarantined catalogue lines."""
+    return split_rejects(_catalogue_records(lines))
+
+
+def parse_awards(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed award rows (winner kept as text) and quarantined award lines."""
+    return split_rejects(_award_records(lines))
+
+
+def _load(parsed: DataFrame, path: str) -> DataFrame:
+    """Store a parsed export in one pass, rejected lines in a folder of their own; return the typed rows."""
+    (parsed.withColumn("rejected", F.col("reason").isNotNull())
+     .write.partitionBy("rejected").parquet(path))
+    stored = parsed.sparkSession.read.schema(StructType([*parsed.schema, StructField("rejected", BooleanType())])).parquet(path)
+    return split_rejects(stored.where(~F.col("rejected")).drop("rejected"))[0]
 
 
 def load_catalogue_csv(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Parse the catalogue export, write typed rows and quarantine, return the typed table."""
-    typed, quarantine = parse_catalogue(lines)
-    return _write_pair(typed, quarantine, out_dir, "catalogue_export")
+    """Parse the catalogue export, write typed rows and quarantine, return the typed rows."""
+    return _load(_catalogue_records(lines), os.path.join(out_dir, "catalogue_export"))
 
 
 def load_awards_csv(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Parse the awards export, write typed rows and quarantine, return the typed table."""
-    typed, quarantine = parse_awards(lines)
-    return _write_pair(typed, quarantine, out_dir, "awards_export")
+    """Parse the awards export, write typed rows and quarantine, return the typed rows."""
+    return _load(_award_records(lines), os.path.join(out_dir, "awards_export"))
 
 
 def clean_winner_flag(awards_rows: DataFrame) -> DataFrame:
@@ -212,28 +219,24 @@ def clean_winner_flag(awards_rows: DataFrame) -> DataFrame:
 def read_csv_source(spark: SparkSession, path: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """Read headed, quoted CSV files as text columns, plus their unreadable lines.
 
-    For exports stored as files rather than as a line table.  Spark's CSV
-    reader splits the files across tasks; doubled quotes are the escape,
-    fields equal to a missing marker become NULL, and header names are
-    stripped of outer white space and a byte-order mark before binding to
-    ``columns``.  Returns (rows, rejects) where rejects carry the raw text of
-    records the reader could not split into the expected fields.
+    For exports stored as files rather than as a line table; all files of
+    ``path`` have the same header.  The files are split across tasks by line
+    and parsed by the rules above.  Header names are stripped of outer white
+    space and a byte-order mark before binding to ``columns``.  Returns
+    (rows, rejects) where rejects carry each line that is malformed or has
+    more or fewer fields than the header.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
-           .option("mode", "PERMISSIVE").option("multiLine", False)
-           .option("columnNameOfCorruptRecord", "_corrupt").option("enforceSchema", False)
-           .csv(path))
-    df = trim_headers(raw)
-    missing = [c for c in columns if c not in df.columns]
+    names = trim_headers(spark.read.option("header", True).csv(path)).columns
+    missing = [c for c in columns if c not in names]
     if missing:
         raise ValueError(f"CSV files at {path} lack columns {missing}")
-    cleaned = df.select(*[F.when(F.col(c).isin(*MISSING_MARKERS), F.lit(None).cast("string"))
-                          .otherwise(F.col(c).cast("string")).alias(c) for c in columns],
-                        *([F.col("_corrupt")] if "_corrupt" in df.columns else []))
-    if "_corrupt" in cleaned.columns:
-        return (cleaned.where(F.col("_corrupt").isNull()).drop("_corrupt"),
-                cleaned.where(F.col("_corrupt").isNotNull()).select(F.col("_corrupt").alias("line")))
-    return cleaned, spark.createDataFrame([], "line string")
+    lines = spark.read.text(path).withColumnRenamed("value", "line").where(
+        (strip_unicode(F.col("line")) != "")
+        & (_header_names(F.col("line"), lower=False) != F.array(*map(F.lit, names))))
+    parsed = evaluate_once(lines, {"fields": F.when(F.col("line").rlike(_RECORD), split_record(F.col("line")))})
+    whole = F.coalesce(F.size("fields") == len(names), F.lit(False))
+    return (parsed.where(whole).select(*(F.col("fields")[names.index(c)].alias(c) for c in columns)),
+            parsed.where(~whole).select("line"))
 
 
 def trim_headers(df: DataFrame) -> DataFrame:

@@ -22,6 +22,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def feed_files(spark: SparkSession, data_dir: str) -> frozenset[str]:
+    """The files that hold the catalogue and award feeds now."""
+    return frozenset(file for name in ("listings", "award_rows")
+                     for file in read_table(spark, data_dir, name).inputFiles())
+
+
+def refresh_feeds(spark: SparkSession, data_dir: str) -> None:
+    """Let everything persisted from the feeds' folders be read anew; plans match persisted data by path."""
+    for name in ("listings", "award_rows"):
+        spark.catalog.refreshByPath(os.path.join(data_dir, f"{name}.parquet"))
+
+
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listings")
 

@@ -1,63 +1,70 @@
 """Streaming "latest row per key" upserts of the snapshot feeds.
 
 Catalogue scrapes and award loads keep arriving, some late and some twice.
-The stream keeps, per key, the row with the greatest time stamp seen so far.
-The per-key maximum lives in Spark's checkpointed state store (one row per
-key), so arrival order, late rows and repeats do not matter, and a restarted
-query resumes from its checkpoint.
-
-Each micro-batch emits the keys it changed (update mode).  The sink writes
-them to ``<table>/changes/epoch=<id>`` with overwrite, so a micro-batch that is
-replayed after a failure rewrites its own folder instead of adding rows: the
-output is exactly-once.  Reading the table takes the latest row per key over
-the change folders (merge on read); ``compact`` writes that view as a plain
-table.
+The target table holds, per key, the row with the greatest time stamp seen so
+far, so arrival order, late rows and repeats do not matter.
+
+Each micro-batch merges its rows with the table that the one before it left
+and stores the result as a new version, ``<table>/batch=<id>/written=<ns>``.
+Nothing is overwritten: a micro-batch that is replayed after a failure starts
+from the same earlier version and stores another copy of the same result, and
+readers take the latest version.  Storage rules may expire older ones.
 """
 
 from __future__ import annotations
 
-import os
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from reelhouse.operators.keys import latest_per_key
 
 
-def read_feed_stream(spark: SparkSession, folder: str, file_glob: str, schema: StructType,
+def read_feed_stream(spark: SparkSession, path: str, schema: StructType,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet feed folder as a stream, in file arrival order."""
-    reader = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-              .option("latestFirst", "false"))
+    """The Parquet files of a feed as a stream, in arrival order.
+
+    ``path`` names a folder of part files or a single file, or is a pattern.
+    Files of any age count, however late they arrive.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A pattern may match a file as well as a folder; a plain path must be a folder.
+    return reader.parquet(path if "[" in path or "*" in path else f"{path[:-1]}[{path[-1]}]")
 
 
-def latest_per_key_stream(rows: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Streaming aggregate: per key, the row with the greatest ``order_col`` so far."""
-    keys = list(keys)
-    others = [c for c in rows.columns if c not in keys]
-    return (rows.groupBy(*keys)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in others]), F.col(order_col)).alias("_latest"))
-            .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in others]))
+def read_upserted(spark: SparkSession, table_dir: str, schema: StructType,
+                  before: int | None = None) -> DataFrame:
+    """The keyed table as its latest micro-batch left it, or the latest one ``before`` a given micro-batch."""
+    stored = StructType(list(schema)).add("batch", LongType()).add("written", LongType())
+    versions = spark.read.schema(stored).parquet(table_dir)
+    if before is not None:
+        versions = versions.where(F.col("batch") < before)
+    last = versions.agg(F.max(F.struct("batch", "written")).alias("last")).first()["last"]
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return (versions.where((F.col("batch") == last["batch"]) & (F.col("written") == last["written"]))
+            .select(*schema.fieldNames()))
 
 
 def start_upsert(rows: DataFrame, keys: Sequence[str], order_col: str, table_dir: str,
                  checkpoint_dir: str, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
     """Start the upsert of a stream into the keyed table at ``table_dir``."""
-    changes_dir = os.path.join(table_dir, "changes")
+    schema = rows.schema
 
-    def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(changes_dir, f"epoch={epoch_id}"))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            batch = batch.unionByName(read_upserted(batch.sparkSession, table_dir, schema, before=batch_id))
+        latest_per_key(batch, keys, order_col).write.parquet(
+            f"{table_dir}/batch={batch_id}/written={time.time_ns()}")
 
-    writer = (latest_per_key_stream(rows, keys, order_col).writeStream
-              .outputMode("update").foreachBatch(write_epoch)
-              .option("checkpointLocation", checkpoint_dir))
+    writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -65,26 +72,9 @@ def start_upsert(rows: DataFrame, keys: Sequence[str], order_col: str, table_dir
     return writer.start()
 
 
-def read_upserted(spark: SparkSession, table_dir: str, keys: Sequence[str],
-                  order_col: str, schema: StructType) -> DataFrame:
-    """The keyed table: latest row per key over all written micro-batches."""
-    changes = os.path.join(table_dir, "changes")
-    rows = spark.read.schema(schema).parquet(changes)
-    return latest_per_key(rows.select(*schema.fieldNames()), keys, order_col)
-
-
-def compact(spark: SparkSession, table_dir: str, keys: Sequence[str], order_col: str,
-            schema: StructType, out_dir: str) -> DataFrame:
-    """Write the merged view of the keyed table as one plain table."""
-    read_upserted(spark, table_dir, keys, order_col, schema).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
-
-
-def run_upsert(spark: SparkSession, folder: str, file_glob: str, schema: StructType,
-               keys: Sequence[str], order_col: str, table_dir: str, checkpoint_dir: str,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process everything available in the feed folder, then return the table."""
-    rows = read_feed_stream(spark, folder, file_glob, schema, max_files_per_trigger)
-    query = start_upsert(rows, keys, order_col, table_dir, checkpoint_dir)
-    query.awaitTermination()
-    return read_upserted(spark, table_dir, keys, order_col, schema)
+def run_upsert(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], order_col: str,
+               table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process all files of the feed that earlier runs have not seen, then return the table."""
+    rows = read_feed_stream(spark, path, schema, max_files_per_trigger)
+    start_upsert(rows, keys, order_col, table_dir, checkpoint_dir).awaitTermination()
+    return read_upserted(spark, table_dir, schema)

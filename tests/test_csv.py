@@ -85,9 +85,37 @@ def test_csv_files_on_storage(spark):
         out.write(" movie_id,movie_name , year\n")
         out.write('tt1,"A ""Quoted"", Title",1999\n')
         out.write("tt2,NA,nan\n")
+        out.write('tt3,short\ntt4,long,1999,x\ntt5,"open,1999\ntt6,open,"1999\n\n')
     rows, rejects = csv_export.read_csv_source(spark, folder, ["movie_id", "movie_name", "year"])
     got = sorted(tuple(r) for r in rows.collect())
     assert got == [("tt1", 'A "Quoted", Title', "1999"), ("tt2", None, None)]
-    assert rejects.count() == 0
+    assert sorted(r["line"][:3] for r in rejects.collect()) == ["tt3", "tt4", "tt5", "tt6"]
     typed, bad = csv_export.stage_raw(rows, {"movie_id": "string", "movie_name": "string", "year": "int"})
     assert typed.count() == 2 and bad.count() == 0
+
+
+def test_load_jobs_store_typed_rows_and_quarantine(spark):
+    from reelhouse.session import scratch_dir
+    lines = spark.createDataFrame(ODD_LINES, csv_export.CSV_LINES_SCHEMA)
+    out = scratch_dir(spark, "csv-test")
+    assert [r["movie_id"] for r in csv_export.load_catalogue_csv(lines, out).collect()] == ["tt1"]
+    awards = csv_export.load_awards_csv(lines, out)
+    assert sorted(r["nomid"] for r in awards.collect()) == ["an1", "an2"]
+    assert awards.columns == ["file", "line_no", *csv_export.AWARD_EXPORT_TYPES]
+    bad = spark.read.parquet(f"{out}/catalogue_export").where("rejected = 'true'")
+    assert sorted(r["line_id"] for r in bad.collect()) == [3, 4, 6, 7, 8, 9]
+    assert bad.where("line is null or reason is null").count() == 0
+
+
+def test_merged_exports_keep_every_title(spark, small_dir):
+    from reelhouse.plans import jobs
+    titles, _ = csv_export.parse_catalogue(csv_export.read_lines(spark, os.path.join(small_dir, "csv_lines.parquet")))
+    awards, _ = csv_export.parse_awards(csv_export.read_lines(spark, os.path.join(small_dir, "csv_lines.parquet")))
+    nominated = {}
+    for r in csv_export.clean_winner_flag(awards).join(awards.select("file", "line_no", "film"), ["file", "line_no"]).collect():
+        if r["film"] is not None:
+            nominated.setdefault(r["film"].strip().lower(), []).append(r["flag"])
+    want = sorted((r["movie_id"] or "", flag) for r in titles.collect()
+                  for flag in nominated.get((r["movie_name"] or "").strip().lower(), [0]))
+    got = sorted((r["movie_id"] or "", r["winner"]) for r in jobs.merge_csv_exports(spark, small_dir).collect())
+    assert got == want

@@ -134,3 +134,32 @@ def test_apply_change_batches_writes_every_table(spark, wh):
     log = [(r["log_id"], r["action"], r["status"]) for r in table("transaction_log").orderBy("log_id").collect()]
     # one insert, then the blocked delete once per films row of tt1
     assert log == [(1, "INSERT MOVIE", "SUCCESS"), (2, "DELETE MOVIE", "FAILED"), (3, "DELETE MOVIE", "FAILED")]
+
+
+def test_batches_apply_in_order_across_actions(spark, wh):
+    from reelhouse.session import scratch_dir
+    changes = spark.createDataFrame([
+        change(1, 1, "add_nominee", nomineeids="p9", name="Neo", nominee_type="PERSON"),
+        change(2, 2, "rename_nominee", nomineeids="p9", name="Thomas"),         # add, then rename
+        change(3, 2, "rename_nominee", nomineeids="p8", name="Early"),
+        change(4, 3, "add_nominee", nomineeids="p8", name="Trin", nominee_type="PERSON"),  # rename came before
+        change(5, 1, "delete_movie", movie_id="tt1"),
+        change(6, 2, "update_rating", movie_id="tt1", rating=Decimal("1.0")),   # no such film at that time
+        change(7, 3, "add_movie", movie_id="tt1", movie_name="Back", rating=Decimal("4.0")),
+        change(8, 4, "add_movie", movie_id="tt1", movie_name="Twice"),          # there again: rejected
+        change(9, 5, "update_rating", movie_id="tt2", rating=Decimal("2.0")),
+        change(10, 6, "delete_movie", movie_id="tt2"),                          # rating, then delete
+        change(11, 7, "add_movie", movie_id="tt5", movie_name="New"),
+        change(12, 8, "delete_movie", movie_id="tt5"),
+        change(13, 9, "add_movie", movie_id="tt5", movie_name="Newer"),
+        change(14, 10, "update_rating", movie_id="tt5", rating=Decimal("8.0")),
+    ], CHANGE_SCHEMA)
+    out = scratch_dir(spark, "order-test")
+    summary = {(r["batch_id"], r["action"]): r["applied"]
+               for r in edits.apply_change_batches(spark, wh, changes, out).collect()}
+    assert [b for (b, action), applied in sorted(summary.items()) if not applied] == [4]
+    movies = {r["movie_id"]: (r["movie_name"], r["rating"]) for r in spark.read.parquet(f"{out}/imdb_movies").collect()}
+    assert sorted(movies) == ["tt1", "tt3", "tt4", "tt5"]
+    assert movies["tt1"] == ("Back", Decimal("4.0")) and movies["tt5"] == ("Newer", Decimal("8.0"))
+    names = {r["nomineeids"]: r["name"] for r in spark.read.parquet(f"{out}/nominees").collect()}
+    assert names["p9"] == "Thomas" and names["p8"] == "Trin"

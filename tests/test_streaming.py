@@ -46,9 +46,53 @@ def test_restart_with_late_and_repeated_rows(spark):
             if mid not in brute or ts > brute[mid][1]:
                 brute[mid] = (votes, ts)
         # each round is a fresh start of the query from the same checkpoint
-        rows_in = upsert.read_feed_stream(spark, os.path.join(base, "feed"), "*.parquet", SCHEMA, 1)
+        rows_in = upsert.read_feed_stream(spark, os.path.join(base, "feed"), SCHEMA, 1)
         upsert.start_upsert(rows_in, ["movie_id"], "scraped_at", table, checkpoint).awaitTermination()
         got = {r["movie_id"]: (r["votes"], r["scraped_at"])
-               for r in upsert.read_upserted(spark, table, ["movie_id"], "scraped_at", SCHEMA).collect()}
-        assert got == brute
+               for r in upsert.read_upserted(spark, table, SCHEMA).collect()}
+        assert got == brute and upsert.read_upserted(spark, table, SCHEMA).count() == len(brute)
     assert brute["m1"] == (12, at(5))
+
+
+def test_job_resumes_where_it_stopped(spark, small_dir):
+    from reelhouse.plans import jobs
+    from reelhouse.sources import tables
+    base = tempfile.mkdtemp(prefix="stream-job-")
+    feed = os.path.join(base, "award_rows.parquet")
+    first, second = tables.award_rows(spark, small_dir).randomSplit([0.5, 0.5], seed=1)
+    first.coalesce(1).write.parquet(feed)
+    assert_same(jobs.nomination_stream_upsert(spark, base), tables.current_awards(first))
+    seen = [os.path.join(feed, f) for f in os.listdir(feed) if f.endswith(".parquet")]
+    second.coalesce(1).write.mode("append").parquet(feed)
+    want = tables.current_awards(first.unionByName(second))
+    for path in seen:  # a file that was read before is not opened again
+        with open(path, "wb") as out:
+            out.write(b"unreadable")
+    schema = first.schema
+    tables_read = tables.read_table
+    try:
+        tables.read_table = lambda *_: spark.createDataFrame([], schema)
+        assert_same(jobs.nomination_stream_upsert(spark, base), want)
+        assert_same(jobs.nomination_stream_upsert(spark, base), want)
+    finally:
+        tables.read_table = tables_read
+
+
+def assert_same(got, want):
+    assert got.count() == want.count() == got.select("nomid").distinct().count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_next_call_sees_new_rows(spark, small_dir):
+    from reelhouse.plans import jobs
+    from reelhouse.sources import tables
+    base = tempfile.mkdtemp(prefix="growing-feed-")
+    films = tables.listings(spark, small_dir)
+    films.write.parquet(os.path.join(base, "listings.parquet"))
+    tables.award_rows(spark, small_dir).write.parquet(os.path.join(base, "award_rows.parquet"))
+    before = jobs.imdb_movies(spark, base).count(), jobs.build_award_dashboard_frame(spark, base).count()
+    new = films.limit(1).selectExpr(
+        "'tt-new' AS movie_id", *[f"`{c}`" for c in films.columns if c != "movie_id"])
+    new.withColumn("movie_name", new.movie_id).write.mode("append").parquet(os.path.join(base, "listings.parquet"))
+    after = jobs.build_award_dashboard_frame(spark, base).count(), jobs.imdb_movies(spark, base).count()
+    assert after == (before[1] + 1, before[0] + 1)
