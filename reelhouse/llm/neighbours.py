@@ -26,6 +26,7 @@ from reelhouse.llm.vectors import comparable, matrix
 NEAR = "array<struct<score:double,node:long>>"
 EDGES = 32  # neighbours kept of each vector
 BACK = 16  # of the vectors that name it as a neighbour
+CLOSEST = 8  # neighbours that a shared neighbour tells a vector about
 ORDERS, CHUNK = 4, 2048
 ROUNDS = 2
 LANDMARKS = 1000
@@ -33,23 +34,41 @@ BEAM, EXPANDED, HOPS = 96, 24, 4
 STEPS = 1 << 20
 
 
-def best(scores: np.ndarray, nodes: np.ndarray, size: int) -> pa.Array:
-    """The ``size`` best scored nodes of each row, as an array of structs; a score of -inf is left out."""
+def pack(vectors: np.ndarray) -> pa.Array:
+    """Each row of whole numbers as bytes, which Spark moves and joins without looking into them."""
+    return pa.array([v.tobytes() for v in vectors.astype("<i4")], pa.binary())
+
+
+def unpack(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<i4").reshape(len(column), -1).astype(np.float64)
+
+
+def highest(scores: np.ndarray, size: int) -> np.ndarray:
+    """Column numbers of the ``size`` highest scores of each row, in no order."""
     size = min(size, scores.shape[1])
-    if not size:
-        return pa.array([[]] * len(scores), pa.list_(pa.struct([("score", pa.float64()), ("node", pa.int64())])))
-    top = np.argpartition(-scores, size - 1, axis=1)[:, :size]
-    chosen = np.take_along_axis(scores, top, axis=1)
-    names = nodes[top] if nodes.ndim == 1 else np.take_along_axis(nodes, top, axis=1)
-    real = chosen > -np.inf
-    ends = np.append(0, np.cumsum(real.sum(axis=1))).astype(np.int32)
-    items = pa.StructArray.from_arrays([pa.array(chosen[real]), pa.array(names[real])], ["score", "node"])
-    return pa.ListArray.from_arrays(pa.array(ends), items)
+    return np.argpartition(-scores, size - 1, axis=1)[:, :size]
+
 
+def neighbour_lists(node: np.ndarray, other: np.ndarray, score: np.ndarray, size: int) -> pa.RecordBatch:
+    """``node, near``: the ``size`` best scored others of each node, each once, best first."""
+    order = np.lexsort((other, score, node))[::-1]
+    node, other, score = node[order], other[order], score[order]
+    repeated = np.append(False, (node[1:] == node[:-1]) & (other[1:] == other[:-1]))
+    real = ~repeated & (score > -np.inf)
+    node, other, score = node[real], other[real], score[real]
+    names, starts, counts = np.unique(-node, return_index=True, return_counts=True)
+    kept = np.arange(len(node)) - np.repeat(starts, counts) < size
+    ends = np.append(0, np.cumsum(np.minimum(counts, size))).astype(np.int32)
+    items = pa.StructArray.from_arrays([pa.array(score[kept]), pa.array(other[kept])], ["score", "node"])
+    return pa.RecordBatch.from_arrays([pa.array(-names), pa.ListArray.from_arrays(pa.array(ends), items)], ["node", "near"])
 
-def merged(near: str | Column, size: int) -> Column:
-    """The best of several lists of neighbours."""
-    return F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list(near))), asc=False), 1, size)
+
+def merged(lists: DataFrame) -> DataFrame:
+    """``node, near``: the best of all lists of each node."""
+    everything = lists.groupBy("node").agg(F.sort_array(F.flatten(F.collect_list("near")), asc=False).alias("all"))
+    # a pair has one score wherever it is computed, so repeats stand side by side
+    once = F.filter("all", lambda x, i: (i == 0) | (x.node != F.get("all", i - 1).node))
+    return everything.select("node", F.slice(once, 1, EDGES).alias("near"))
 
 
 def first_neighbours(nodes: DataFrame, turn: int) -> DataFrame:
@@ -57,21 +76,24 @@ def first_neighbours(nodes: DataFrame, turn: int) -> DataFrame:
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = matrix(batch["vector"])
-            planes = np.random.default_rng(turn).standard_normal((vectors.shape[1], 62))
-            codes = (vectors @ planes > 0) @ (1 << np.arange(62, dtype=np.int64))
-            yield pa.RecordBatch.from_arrays([batch["node"], batch["vector"], pa.array(codes)], ["node", "vector", "code"])
+            if len(batch):
+                vectors = unpack(batch["vector"])
+                planes = np.random.default_rng(turn).standard_normal((vectors.shape[1], 62))
+                codes = (vectors @ planes > 0) @ (1 << np.arange(62, dtype=np.int64))
+                yield pa.RecordBatch.from_arrays([batch["node"], batch["vector"], pa.array(codes)], ["node", "vector", "code"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), CHUNK):
                 part = batch.slice(start, CHUNK)
-                vectors, names = matrix(part["vector"]), part["node"].to_numpy()
+                vectors, names = unpack(part["vector"]), part["node"].to_numpy()
                 scores = vectors @ vectors.T
                 np.fill_diagonal(scores, -np.inf)
-                yield pa.RecordBatch.from_arrays([part["node"], best(scores, names, EDGES)], ["node", "near"])
+                top = highest(scores, EDGES)
+                yield neighbour_lists(np.repeat(names, top.shape[1]), names[top].ravel(),
+                                      np.take_along_axis(scores, top, axis=1).ravel(), EDGES)
 
-    coded = nodes.select("node", "vector").mapInArrow(code, "node long, vector array<double>, code long")
+    coded = nodes.select("node", "vector").mapInArrow(code, "node long, vector binary, code long")
     return (coded.repartitionByRange("code", "node").sortWithinPartitions("code", "node")
             .select("node", "vector").mapInArrow(compare, f"node long, near {NEAR}"))
 
@@ -85,27 +107,25 @@ def edges(graph: DataFrame) -> DataFrame:
     return named.select("node", "other").union(back.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
 
 
-def gathered(graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node, others, vectors``: each node's neighbours in both directions with their vectors."""
-    pairs = edges(graph).join(nodes.select(F.col("node").alias("other"), "vector"), "other")
-    return pairs.groupBy("node").agg(F.collect_list(F.struct("other", "vector")).alias("found")).select(
-        "node", F.col("found.other").alias("others"),
-        F.transform(F.flatten("found.vector"), lambda x: x.cast("int")).alias("vectors"))
+def with_vectors(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, others, vectors`` from ``pairs(node, other)``."""
+    return (pairs.join(nodes.select(F.col("node").alias("other"), "vector"), "other").groupBy("node")
+            .agg(F.collect_list(F.struct("other", "vector")).alias("found"))
+            .select("node", F.col("found.other").alias("others"), F.col("found.vector").alias("vectors")))
 
 
 def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every pair of neighbours of a node: each other's nearest."""
     for batch in batches:
-        for start in range(0, len(batch), 256):
-            names, lists = [], []
-            for others, vectors in zip(batch["others"][start:start + 256], batch["vectors"][start:start + 256], strict=True):
-                other = others.values.to_numpy()
-                vector = vectors.values.to_numpy().astype(np.float64).reshape(len(other), -1)
+        for start in range(0, len(batch), 512):
+            found = []
+            for others, vectors in zip(batch["others"][start:start + 512], batch["vectors"][start:start + 512], strict=True):
+                other, vector = others.values.to_numpy(), unpack(vectors.values)
                 scores = vector @ vector.T
                 np.fill_diagonal(scores, -np.inf)
-                names.append(other)
-                lists.append(best(scores, other, 8))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(names)), pa.concat_arrays(lists)], ["node", "near"])
+                top = highest(scores, CLOSEST)
+                found.append((np.repeat(other, top.shape[1]), other[top].ravel(), np.take_along_axis(scores, top, axis=1).ravel()))
+            yield neighbour_lists(*map(np.concatenate, zip(*found, strict=True)), EDGES)
 
 
 def build_graph(nodes: DataFrame) -> DataFrame:
@@ -113,50 +133,52 @@ def build_graph(nodes: DataFrame) -> DataFrame:
     found = first_neighbours(nodes, 0)
     for turn in range(1, ORDERS):
         found = found.union(first_neighbours(nodes, turn))
-    graph = stored(found.groupBy("node").agg(merged("near", EDGES).alias("near")))
+    graph = stored(merged(found))
     for _ in range(ROUNDS):
-        more = gathered(graph, nodes).mapInArrow(compare_neighbours, f"node long, near {NEAR}")
-        graph = stored(graph.union(more).groupBy("node").agg(merged("near", EDGES).alias("near")))
+        more = with_vectors(edges(graph), nodes).mapInArrow(compare_neighbours, f"node long, near {NEAR}")
+        graph = stored(merged(graph.union(more)))
     return graph
 
 
 def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:
-    """``query, near``: the best nodes found for every row of ``queries(query, vector)``."""
+    """``node, near``: the best nodes found for every row of ``queries(node, vector)``, which are nodes of the graph."""
     # a sample of fixed size
     marks = nodes.orderBy(F.xxhash64("node")).limit(LANDMARKS).collect()
-    names = np.array([r.node for r in marks], np.int64)
-    places = np.array([r.vector for r in marks], np.float64)
+    state = "node long, vector binary, near array<long>, fresh array<long>, seen array<long>"
+    names = [r.node for r in marks]
+    places = np.array([np.frombuffer(r.vector, "<i4") for r in marks], np.float64)
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = best(matrix(batch["vector"]) @ places.T, names, EXPANDED)
-            yield pa.RecordBatch.from_arrays([batch["query"], near], ["query", "near"])
+            if len(batch):
+                top = highest(unpack(batch["vector"]) @ places.T, EXPANDED - 1)
+                fresh = [list({node, *(names[i] for i in row)}) for node, row in zip(batch["node"].to_pylist(), top, strict=True)]
+                near = pa.array(fresh, pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([batch["node"], batch["vector"], near, near, near], ["node", "vector", "near", "fresh", "seen"])
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = []
-            for vector, others, vectors in zip(batch["vector"], batch["others"], batch["vectors"], strict=True):
+            rows = []
+            for vector, seen, others, vectors in zip(*(batch[c] for c in ("vector", "seen", "others", "vectors")), strict=True):
                 other = others.values.to_numpy()
-                scores = vectors.values.to_numpy().astype(np.float64).reshape(len(other), -1) @ vector.values.to_numpy()
-                lists.append(best(scores[None, :], other, len(other)))
-            if lists:
-                yield pa.RecordBatch.from_arrays([batch["query"], pa.concat_arrays(lists)], ["query", "near"])
-
-    around = stored(gathered(graph, nodes))
-    start = queries.mapInArrow(enter, f"query long, near {NEAR}")
-    own = queries.join(nodes, "vector").select("query", F.array(F.struct(
-        F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x).cast("double").alias("score"), "node")).cast(NEAR).alias("near"))
-    state = stored(start.union(own).groupBy("query").agg(merged("near", BEAM).alias("near"))
-                   .withColumn("seen", F.array().cast("array<long>")))
+                scores = unpack(vectors.values) @ np.frombuffer(vector.as_py(), "<i4").astype(np.float64)
+                near = other[np.lexsort((other, -scores))[:BEAM]].tolist()
+                past = seen.as_py()
+                fresh = [n for n in near if n not in past][:EXPANDED]
+                rows.append((near, fresh, past + fresh))
+            if rows:
+                lists = [pa.array(c, pa.list_(pa.int64())) for c in zip(*rows, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch["node"], batch["vector"], *lists], ["node", "vector", "near", "fresh", "seen"])
+
+    around = stored(edges(graph).groupBy("node").agg(F.collect_list("other").alias("around")))
+    found = stored(queries.select("node", "vector").mapInArrow(enter, state))
     for _ in range(HOPS):
-        fresh = F.slice(F.filter("near.node", lambda n: ~F.array_contains("seen", n)), 1, EXPANDED)
-        step = state.withColumn("fresh", fresh)
-        asked = step.select("query", F.explode("fresh").alias("node")).join(around, "node").join(queries, "query")
-        found = asked.select("query", "vector", "others", "vectors").mapInArrow(look, f"query long, near {NEAR}")
-        seen = step.select("query", "near", F.concat("seen", "fresh").alias("seen"))
-        state = stored(seen.unionByName(found, allowMissingColumns=True).groupBy("query").agg(
-            merged("near", BEAM).alias("near"), F.flatten(F.collect_list("seen")).alias("seen")))
-    return state.select("query", "near")
+        step = found.select("node", F.explode("fresh").alias("at")).join(around.withColumnRenamed("node", "at"), "at")
+        pairs = step.select("node", F.explode("around").alias("other")).union(
+            found.select("node", F.explode("near").alias("other"))).distinct()
+        found = stored(found.join(with_vectors(pairs, nodes), "node").select(
+            "node", "vector", "seen", "others", "vectors").mapInArrow(look, state))
+    return found.select("node", "near")
 
 
 def nearest(rows: DataFrame, queries: Column, count: int = 20,
@@ -176,15 +198,22 @@ def nearest(rows: DataFrame, queries: Column, count: int = 20,
     distinct = stored(copies.groupBy("vector").agg(F.min("id").alias("node"), F.sort_array(F.collect_list("id")).alias("ids")))
     square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
     longest = distinct.agg(F.max(square)).first()[0] or 0.0
-    # whole numbers, whose products and sums are exact: a pair has one score wherever it is computed
-    nodes = stored(distinct.select("node", F.transform(F.concat("vector", F.array(
-        F.sqrt(F.greatest(F.lit(longest) - square, F.lit(0.0))))), lambda x: F.rint(x * (STEPS / (longest or 1) ** 0.5))).alias("vector")))
+
+    def level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Whole numbers, whose products and sums are exact: a pair has one score wherever it is computed."""
+        for batch in batches:
+            if len(batch):
+                vectors = matrix(batch["vector"])
+                rest = np.sqrt(np.maximum(longest - (vectors ** 2).sum(axis=1), 0))
+                whole = np.rint(np.column_stack([vectors, rest]) * (STEPS / longest ** 0.5))
+                yield pa.RecordBatch.from_arrays([batch["node"], pack(whole)], ["node", "vector"])
+
+    nodes = stored(distinct.select("node", "vector").mapInArrow(level, "node long, vector binary"))
     asked = good.join(chosen.select(F.col(id_col).alias("id")), "id")
     # equal queries are searched once
-    wanted = stored(distinct.join(asked.select("vector").distinct(), "vector", "left_semi").select(F.col("node").alias("query")))
-    found = search_graph(nodes.join(wanted.select(F.col("query").alias("node")), "node").select(
-        F.col("node").alias("query"), "vector"), nodes, build_graph(nodes))
-    hits = (found.select("query", F.explode("near.node").alias("node"))
+    wanted = stored(distinct.join(asked.select("vector").distinct(), "vector", "left_semi").select("node"))
+    found = search_graph(nodes.join(wanted, "node"), nodes, build_graph(nodes))
+    hits = (found.select(F.col("node").alias("query"), F.explode("near").alias("node"))
             .join(distinct.select("node", "ids", F.col("vector").alias("there")), "node")
             .join(distinct.select(F.col("node").alias("query"), F.col("vector").alias("here")), "query")
             .withColumn("score", F.aggregate(F.zip_with("here", "there", lambda a, b: a * b), F.lit(0.0), lambda a, x: a + x))
