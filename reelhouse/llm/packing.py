@@ -172,10 +172,12 @@ def pack_pieces(pieces: DataFrame, length: int) -> DataFrame:
                     ["block", "island", "bins", "used"])
 
     islands = blocks.select("block", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"),
-                            F.col("items.length").alias("sizes")).repartition("block", "island")
+                            F.col("items.length").alias("sizes"))
+    # a number, since the planner would join small partitions whose rows take long to solve
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     elites = islands.withColumn("elites", F.array().cast("array<array<int>>"))
     for turn in range(ROUNDS):
-        solved = stored(elites.mapInArrow(run, "block long, island int, bins array<int>, used long"))
+        solved = stored(elites.repartition(tasks, "block", "island").mapInArrow(run, "block long, island int, bins array<int>, used long"))
         if turn < ROUNDS - 1:
             own = solved.select("block", "island", "bins")
             moved = solved.select("block", ((F.col("island") + 1) % ISLANDS).alias("island"), "bins")
