@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.session import shared_dir
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -49,13 +51,12 @@ def blocks(sizes: Iterable[int], limit: int) -> Iterator[tuple[int, int]]:
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet below ``spark.checkpoint.dir`` and read back.
 
+    A session without that setting, as in a local run, uses its warehouse folder.
+
     The folder is shared by the whole cluster, so the rows outlive any
     executor, and later plans read only the columns that they use.
     """
     spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise ValueError("spark.checkpoint.dir must name a folder that the whole cluster shares")
-    path = f"{folder}/stored-{uuid4().hex}"
+    path = f"{shared_dir(spark)}/stored-{uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.session import shared_dir
+
 
 def components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(a, b)``.
@@ -15,6 +17,9 @@ def components(edges: DataFrame) -> DataFrame:
     executor costs no more than one round.  Edges with a null end and loops
     are ignored.
     """
+    context = edges.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(edges.sparkSession))
     links = (edges.where("a is not null and b is not null and a <> b")
              .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
              .distinct().checkpoint())
