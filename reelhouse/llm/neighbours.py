@@ -7,8 +7,10 @@ vectors that share a neighbour are compared, and each keeps its best.  A query
 enters the graph at a few landmarks, and at its own vector if that is indexed,
 and follows the edges of the best vectors found so far.
 
-Nearness is the largest inner product.  One more component brings all vectors
-to the same length, so that the graph may treat it as a distance.
+Nearness is the largest inner product.  One more component brings all indexed
+vectors to the same length, so that the graph may treat it as a distance.  That
+component is 0 in a query, so that a search ranks by the inner product of the
+given vectors, however much their lengths differ.
 """
 
 from __future__ import annotations
@@ -141,7 +143,7 @@ def build_graph(nodes: DataFrame) -> DataFrame:
 
 
 def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:
-    """``node, near``: the best nodes found for every row of ``queries(node, vector)``, which are nodes of the graph."""
+    """``node, near``: the best nodes found for every row of ``queries(node, vector)``, which enter at their node too."""
     # a sample of fixed size
     marks = nodes.orderBy(F.xxhash64("node")).limit(LANDMARKS).collect()
     state = "node long, vector binary, near array<long>, fresh array<long>, seen array<long>"
@@ -208,11 +210,21 @@ def nearest(rows: DataFrame, queries: Column, count: int = 20,
                 whole = np.rint(np.column_stack([vectors, rest]) * (STEPS / longest ** 0.5))
                 yield pa.RecordBatch.from_arrays([batch["node"], pack(whole)], ["node", "vector"])
 
+    def aim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Queries at one length, which leaves the order of their inner products as it is."""
+        for batch in batches:
+            if len(batch):
+                vectors = matrix(batch["vector"])
+                vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+                whole = np.rint(np.column_stack([vectors, np.zeros(len(vectors))]) * STEPS)
+                yield pa.RecordBatch.from_arrays([batch["node"], pack(whole)], ["node", "vector"])
+
     nodes = stored(distinct.select("node", "vector").mapInArrow(level, "node long, vector binary"))
     asked = good.join(chosen.select(F.col(id_col).alias("id")), "id")
     # equal queries are searched once
-    wanted = stored(distinct.join(asked.select("vector").distinct(), "vector", "left_semi").select("node"))
-    found = search_graph(nodes.join(wanted, "node"), nodes, build_graph(nodes))
+    wanted = distinct.join(asked.select("vector").distinct(), "vector", "left_semi").select("node", "vector")
+    found = search_graph(wanted.mapInArrow(aim, "node long, vector binary"), nodes, build_graph(nodes))
     hits = (found.select(F.col("node").alias("query"), F.explode("near").alias("node"))
             .join(distinct.select("node", "ids", F.col("vector").alias("there")), "node")
             .join(distinct.select(F.col("node").alias("query"), F.col("vector").alias("here")), "query")
