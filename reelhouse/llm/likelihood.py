@@ -186,15 +186,18 @@ def score_texts(docs: DataFrame, learn: Column, model: bytes, class_col: str | N
         for batch in batches:
             n = batch["n"].to_numpy()
             counts = batch["counts"].values.to_numpy().reshape(len(n), -1)
-            lattice = np.exp([pieces.forward(pieces.paths(w.decode(errors="replace")))[-1] if w != END else -log(types + 2)
-                              for w in batch["word"].to_pylist()])
-            lattice = np.maximum(lattice, 1e-300)
-            common = (np.maximum(n - DISCOUNT, 0) + DISCOUNT * types * lattice) / tokens if tokens else lattice
-            within = (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * class_types * common[:, None]) / np.maximum(class_tokens, 1)
+            # logarithms throughout, as a long word's probability is too small for a double
+            lattice = np.array([pieces.forward(pieces.paths(w.decode(errors="replace")))[-1] if w != END else -log(types + 2)
+                                for w in batch["word"].to_pylist()], np.float64)
+            with np.errstate(divide="ignore"):  # the logarithm of no count is -inf, which adds nothing
+                common = np.logaddexp(np.log(np.maximum(n - DISCOUNT, 0)),
+                                      np.log(DISCOUNT * types) + lattice) - log(tokens) if tokens else lattice
+                within = np.logaddexp(np.log(np.maximum(counts - DISCOUNT, 0)),
+                                      np.log(DISCOUNT * class_types) + common[:, None]) - np.log(np.maximum(class_tokens, 1))
             within = np.where(class_tokens > 0, within, common[:, None])
             yield pa.RecordBatch.from_arrays(
                 [batch["word"], pa.array(n), pa.FixedSizeListArray.from_arrays(
-                    pa.array(np.log10(within).ravel()), within.shape[1]).cast(pa.list_(pa.float64()))],
+                    pa.array((within / log(10)).ravel()), within.shape[1]).cast(pa.list_(pa.float64()))],
                 ["word", "n", "logs"])
 
     scored = words.mapInArrow(run, "word binary, n long, logs array<double>")

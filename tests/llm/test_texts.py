@@ -198,3 +198,12 @@ def test_likelihood_learns_from_the_chosen_rows(spark, model):
     assert got[200].n_tokens == got[201].n_tokens == 1 and got[200].score == got[201].score
     assert (got[202].n_tokens, got[202].n_known) == (3, 1) and got[0].train_tokens == 200 * 13
     assert got[203].n_known == 7 and got[203].score > got[202].score
+
+
+def test_likelihood_of_long_unseen_words(spark, model):
+    chance = random.Random(5)
+    letters = "".join(chance.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=1000))
+    docs = rows(spark, [(i, sentence(chance, 12)) for i in range(50)] + [(50, letters), (51, letters * 10)])
+    for learn in (docs.doc_id < 50, docs.doc_id < 0):
+        got = {r.doc_id: r.score for r in likelihood.score_texts(docs, learn, model).collect()}
+        assert got[50] < -1000 and 9.9 < got[51] / got[50] < 10.1
