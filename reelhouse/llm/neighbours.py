@@ -3,9 +3,10 @@
 The graph starts from several orders of the vectors by random hyperplanes,
 within which near vectors mostly stand close together.  Each round of
 NN-descent then joins every vector with its neighbours, in both directions:
-vectors that share a neighbour are compared, and each keeps its best.  A query
-enters the graph at a few landmarks, and at its own vector if that is indexed,
-and follows the edges of the best vectors found so far.
+vectors that share a neighbour are compared, and each keeps its best, until few
+lists of neighbours change.  A query enters the graph at a few landmarks and at
+its own vector, and follows the edges of the best vectors found so far until it
+has followed those of all of them.
 
 Nearness is the largest inner product.  One more component brings all indexed
 vectors to the same length, so that the graph may treat it as a distance.  That
@@ -16,6 +17,7 @@ given vectors, however much their lengths differ.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +32,9 @@ EDGES = 32  # neighbours kept of each vector
 BACK = 16  # of the vectors that name it as a neighbour
 CLOSEST = 8  # neighbours that a shared neighbour tells a vector about
 ORDERS, CHUNK = 4, 2048
-ROUNDS = 2
+SETTLED = 0.02  # share of neighbour lists that may still change in the last round
 LANDMARKS = 1000
-BEAM, EXPANDED, HOPS = 96, 24, 4
+BEAM, EXPANDED = 96, 24
 STEPS = 1 << 20
 
 
@@ -136,10 +138,12 @@ def build_graph(nodes: DataFrame) -> DataFrame:
     for turn in range(1, ORDERS):
         found = found.union(first_neighbours(nodes, turn))
     graph = stored(merged(found))
-    for _ in range(ROUNDS):
+    few = SETTLED * nodes.count()
+    while True:
         more = with_vectors(edges(graph), nodes).mapInArrow(compare_neighbours, f"node long, near {NEAR}")
-        graph = stored(merged(graph.union(more)))
-    return graph
+        past, graph = graph, stored(merged(graph.union(more)))
+        if graph.join(past, ["node", "near"], "left_anti").count() <= few:
+            return graph
 
 
 def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:
@@ -173,14 +177,16 @@ def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> Data
                 yield pa.RecordBatch.from_arrays([batch["node"], batch["vector"], *lists], ["node", "vector", "near", "fresh", "seen"])
 
     around = stored(edges(graph).groupBy("node").agg(F.collect_list("other").alias("around")))
-    found = stored(queries.select("node", "vector").mapInArrow(enter, state))
-    for _ in range(HOPS):
-        step = found.select("node", F.explode("fresh").alias("at")).join(around.withColumnRenamed("node", "at"), "at")
+    going, finished = stored(queries.select("node", "vector").mapInArrow(enter, state)), []
+    while not going.isEmpty():
+        step = going.select("node", F.explode("fresh").alias("at")).join(around.withColumnRenamed("node", "at"), "at")
         pairs = step.select("node", F.explode("around").alias("other")).union(
-            found.select("node", F.explode("near").alias("other"))).distinct()
-        found = stored(found.join(with_vectors(pairs, nodes), "node").select(
+            going.select("node", F.explode("near").alias("other"))).distinct()
+        found = stored(going.join(with_vectors(pairs, nodes), "node").select(
             "node", "vector", "seen", "others", "vectors").mapInArrow(look, state))
-    return found.select("node", "near")
+        finished.append(found.where(F.size("fresh") == 0))
+        going = found.where(F.size("fresh") > 0)
+    return reduce(DataFrame.union, finished, going).select("node", "near")
 
 
 def nearest(rows: DataFrame, queries: Column, count: int = 20,

@@ -57,6 +57,19 @@ def test_nearest_of_vectors_whose_lengths_differ(spark):
     assert len(got & want) >= 0.9 * len(want)
 
 
+def test_nearest_in_a_table_far_larger_than_its_chunks(spark, monkeypatch):
+    # small chunks and few landmarks leave as much to the graph as a large table does
+    monkeypatch.setattr(neighbours, "CHUNK", 40)
+    monkeypatch.setattr(neighbours, "LANDMARKS", 10)
+    vectors = np.random.default_rng(6).standard_normal((6000, 12))
+    source = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], SCHEMA)
+    got = {(r.query_id, r.id) for r in neighbours.nearest(source, F.col("vec_id") % 20 == 0, 20).collect()}
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    want = {(q, int(i)) for q in range(0, len(vectors), 20) for i in np.argsort(-scores[q])[:20]}
+    assert len(got & want) >= 0.98 * len(want)
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (20, [1.0, 1.0])], SCHEMA)
     got = [(r.query_id, r["rank"], r.id) for r in neighbours.nearest(few, F.col("vec_id") % 20 == 0).collect()]
