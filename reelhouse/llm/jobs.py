@@ -14,7 +14,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import language, likelihood, neighbours, packing, pieces, repeats, simhash, toxicity, vector_duplicates
+from reelhouse.llm import (
+    filter_audit, language, likelihood, neighbours, packing, phrases, pieces, repeats, sharding, simhash, toxicity,
+    vector_duplicates,
+)
 from reelhouse.llm.common import id_fold, table
 
 
@@ -89,3 +92,27 @@ def packed_documents(spark: SparkSession, folder: str, vocabularies: str | None
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that earlier ones hold."""
     return repeats.remove_repeats(table(spark, folder, "documents"), 50).drop("text", "text_hash")
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language, of two to five words."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in 24 shards that match the mixture of sources.
+
+    Only sizes and checksums travel with the ids, so texts are read once and never moved.
+    """
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = table(spark, folder, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.interleave(docs, 24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, at every step of every order."""
+    profiles = filter_audit.failure_profiles(table(spark, folder, "documents"), table(spark, folder, "labels"),
+                                             filter_audit.text_rules(F.col("text")), "source")
+    return filter_audit.order_steps(profiles, "ABCDE")
