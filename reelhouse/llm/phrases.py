@@ -32,7 +32,7 @@ from reelhouse.llm.common import blocks, stored, utf8
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 CLEAN = bytes(10 if b in BREAKS else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
-BLOCK = 8 << 20  # bytes of text handled at a time
+BLOCK = 1 << 21  # bytes of text handled at a time
 SLOTS = 1 << 22  # of the table of hashed counts
 RANGE = 1 << 20  # suffixes dealt to one partition
 MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, so that multiplying keeps values apart
