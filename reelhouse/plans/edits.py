@@ -90,8 +90,11 @@ def accepted_movie_inserts(wh: Warehouse, changes: DataFrame, after_deletes: boo
 
 def add_movies(wh: Warehouse, changes: DataFrame) -> DataFrame:
     """imdb_movies plus every accepted add_movie request."""
-    added = accepted_movie_inserts(wh, changes).select(*IMDB_MOVIE_COLUMNS)
-    return wh.imdb_movies.select(*IMDB_MOVIE_COLUMNS).unionByName(added)
+    return _with_movies(wh, accepted_movie_inserts(wh, changes))
+
+
+def _with_movies(wh: Warehouse, added: DataFrame) -> DataFrame:
+    return wh.imdb_movies.select(*IMDB_MOVIE_COLUMNS).unionByName(added.select(*IMDB_MOVIE_COLUMNS))
 
 
 def accepted_director_inserts(wh: Warehouse, changes: DataFrame) -> DataFrame:
@@ -117,7 +120,7 @@ def accepted_director_inserts(wh: Warehouse, changes: DataFrame) -> DataFrame:
 
 def add_directors(wh: Warehouse, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(directors, movie_directors) after appending the accepted add_director requests."""
-    added = accepted_director_inserts(wh, changes)
+    added = freeze(accepted_director_inserts(wh, changes))
     directors = wh.directors.unionByName(added.select("director_id", "director"))
     links = wh.movie_directors.unionByName(added.select("movie_id", "director_id"))
     return directors, links
@@ -224,9 +227,15 @@ def _number_log(entries: DataFrame, changes: DataFrame) -> DataFrame:
                            F.col("log_time").cast("timestamp"))
 
 
-def insert_movies_audited(wh: Warehouse, changes: DataFrame) -> DataFrame:
-    """Log rows of the accepted audited inserts, log_id in request order."""
-    return _number_log(_insert_entries(wh, changes), changes)
+def insert_movies_audited(wh: Warehouse, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """imdb_movies with the accepted inserts, and their log rows, log_id in request order."""
+    added = freeze(accepted_movie_inserts(wh, changes))
+    return _with_movies(wh, added), _number_log(_insert_entries_of(added), changes)
+
+
+def blocked_deletes_log(wh: Warehouse, changes: DataFrame) -> DataFrame:
+    """Log rows of the film deletes that nominations block, log_id in request order."""
+    return _number_log(_blocked_delete_entries(wh, changes), changes)
 
 
 def audit_log(wh: Warehouse, changes: DataFrame) -> DataFrame:

@@ -14,12 +14,16 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import winner_flag
-from reelhouse.plans import clustered, dashboard, density, edits, reports, requests, warehouse
+from reelhouse.plans import (
+    clustered, dashboard, density, edits, history, network, panels, reports, requests, warehouse, win_model,
+)
 from reelhouse.plans.dashboard import Filters
-from reelhouse.session import scratch_dir, shared_dir
+from reelhouse.session import freeze, scratch_dir, shared_dir
 from reelhouse.sources import csv_export, tables
+from reelhouse.sources.sinks import write_table
 from reelhouse.streaming import upsert
 
 _WAREHOUSES: dict = {}
@@ -239,14 +243,64 @@ def oscar_winners(spark, data_dir):
     return reports.oscar_winners(warehouse_of(spark, data_dir))
 
 
+def person_award_records(spark, data_dir):
+    return reports.person_award_records(warehouse_of(spark, data_dir))
+
+
+def award_link_audit(spark, data_dir):
+    return reports.award_link_audit(warehouse_of(spark, data_dir))
+
+
+def film_fact_history(spark, data_dir):
+    return history.film_fact_history(tables.listings(spark, data_dir))
+
+
+def film_win_model(spark, data_dir):
+    """Fit the model of winning films, store it, and score every film with the stored one."""
+    wh = warehouse_of(spark, data_dir)
+    films = freeze(win_model.films_with_outcome(wh.catalogue, warehouse.genre_tokens(wh.listing_rows), wh.awards))
+    model = write_table(win_model.fit(films), scratch_dir(spark, "win-model"))
+    return win_model.score(films, model).select("movie_id", "won", "win_probability")
+
+
+# ---------------------------------------------------------------- network
+
+def build_actor_network(spark, data_dir):
+    """Store the co-star network's nodes and links; return the stored links."""
+    wh = warehouse_of(spark, data_dir)
+    return _written(spark, "actor-network", {"nodes": network.cast_nodes(wh.movie_stars, wh.stars),
+                                             "links": network.cast_links(wh.movie_stars)}, "links")
+
+
+def actor_network_rank(spark, data_dir):
+    return network.link_rank(network.cast_links(warehouse_of(spark, data_dir).movie_stars))
+
+
+def actor_separation(spark, data_dir):
+    """Steps from the best-linked star to every other."""
+    links = warehouse_of(spark, data_dir).movie_stars
+    return network.separation(network.cast_links(links), links.select("star_id").distinct())
+
+
 # ------------------------------------------------------------------- edits
 
+def _written(spark, purpose, frames, shown):
+    """Write ``frames`` side by side in a fresh folder and return the stored table ``shown``."""
+    out = scratch_dir(spark, purpose)
+    warehouse.write_all(frames, out)
+    return spark.read.parquet(os.path.join(out, shown))
+
+
 def add_movies(spark, data_dir):
-    return edits.add_movies(warehouse_of(spark, data_dir), _changes(spark, data_dir))
+    """Write the new imdb_movies and return it."""
+    movies = edits.add_movies(warehouse_of(spark, data_dir), _changes(spark, data_dir))
+    return _written(spark, "added-movies", {"imdb_movies": movies}, "imdb_movies")
 
 
 def add_directors(spark, data_dir):
-    return edits.add_directors(warehouse_of(spark, data_dir), _changes(spark, data_dir))[0]
+    """Write the new directors and movie_directors; return the directors."""
+    directors, links = edits.add_directors(warehouse_of(spark, data_dir), _changes(spark, data_dir))
+    return _written(spark, "added-directors", {"directors": directors, "movie_directors": links}, "directors")
 
 
 def update_ratings(spark, data_dir):
@@ -270,11 +324,16 @@ def add_nominees(spark, data_dir):
 
 
 def delete_films_guarded(spark, data_dir):
-    return edits.delete_films_guarded(warehouse_of(spark, data_dir), _changes(spark, data_dir))
+    """Write the films that are left and a log of the blocked deletes; return the films."""
+    wh, changes = warehouse_of(spark, data_dir), _changes(spark, data_dir)
+    return _written(spark, "deleted-films", {"films": edits.delete_films_guarded(wh, changes),
+                                             "transaction_log": edits.blocked_deletes_log(wh, changes)}, "films")
 
 
 def insert_movies_audited(spark, data_dir):
-    return edits.insert_movies_audited(warehouse_of(spark, data_dir), _changes(spark, data_dir))
+    """Write the new imdb_movies and a log of the inserts; return the log."""
+    movies, log = edits.insert_movies_audited(warehouse_of(spark, data_dir), _changes(spark, data_dir))
+    return _written(spark, "audited-inserts", {"imdb_movies": movies, "transaction_log": log}, "transaction_log")
 
 
 def audit_log(spark, data_dir):
@@ -389,6 +448,48 @@ def request_genre_success(spark, data_dir):
     return requests.request_genre_success(_requests(spark, data_dir), frame_of(spark, data_dir))
 
 
+def _asks(spark, data_dir, page):
+    return _requests(spark, data_dir).where(F.col("page") == page)
+
+
+def director_summary_by_request(spark, data_dir):
+    """The directors table of every directors-page request, best rated first."""
+    frame = frame_of(spark, data_dir)
+    return panels.for_every_request(_asks(spark, data_dir, requests.DIRECTORS_PAGE), panels.FILTER,
+                                    lambda few: panels.director_summaries(few, frame)).orderBy(
+        "request_id", F.desc_nulls_last("avg_rating"), "director")
+
+
+def actor_summary_by_request(spark, data_dir):
+    """The actors table of every actors-page request."""
+    frame = frame_of(spark, data_dir)
+    return panels.for_every_request(_asks(spark, data_dir, requests.ACTORS_PAGE), panels.FILTER,
+                                    lambda few: panels.actor_summaries(few, frame))
+
+
+def top_directors_by_request(spark, data_dir):
+    """The ten best-rated directors of every directors-page request."""
+    frame = frame_of(spark, data_dir)
+    return panels.for_every_request(_asks(spark, data_dir, requests.DIRECTORS_PAGE), panels.FILTER,
+                                    lambda few: panels.best_directors(panels.director_summaries(few, frame)))
+
+
+def top_actors_by_request(spark, data_dir):
+    """The ten actors whose films won most often, for every actors-page request."""
+    frame = frame_of(spark, data_dir)
+    return panels.for_every_request(_asks(spark, data_dir, requests.ACTORS_PAGE), panels.FILTER,
+                                    lambda few: panels.winning_actors(panels.actor_summaries(few, frame)))
+
+
+def request_genre_success_by_option_set(spark, data_dir):
+    return panels.genre_success_by_option_set(_requests(spark, data_dir), frame_of(spark, data_dir))
+
+
+def serve_dashboard_requests(spark, data_dir):
+    """Compute and store every panel of every logged request; return the panels' sizes."""
+    return panels.serve_requests(_requests(spark, data_dir), frame_of(spark, data_dir), scratch_dir(spark, "panels"))
+
+
 # ------------------------------------------------------------- CSV exports
 
 def _lines(spark, data_dir):

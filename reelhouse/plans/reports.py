@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.columns import title_key
 from reelhouse.operators.checks import key_violations as _key_violations
 from reelhouse.operators.checks import length_violations, orphan_rows
+from reelhouse.operators.lists import explode_zipped
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.schemas import AWARD_LIMITS, LISTING_LIMITS
 
@@ -276,6 +278,24 @@ def oscar_winners(wh: Warehouse) -> DataFrame:
     return joined.select("film", "category")
 
 
+def person_award_records(wh: Warehouse) -> DataFrame:
+    """Each nominee's own nominations and wins; a shared nomination counts in full for each person.
+
+    Ids and names are paired by position.  A person's name is the smallest one
+    paired with the id in a nomination that names people, not a film.
+    """
+    people = ~F.coalesce(F.col("name") == F.col("film"), F.lit(False))
+    named = wh.awards.where(F.col("nomineeids").isNotNull()).withColumn("_people", people)
+    pairs = explode_zipped(named, ["nomineeids", "name"], ["person_id", "_name"], ["nomid", "ceremony", "winner", "_people"])
+    # One row for each award and person, so that an id repeated in one award counts once.
+    once = pairs.where("person_id <> ''").groupBy("person_id", "nomid").agg(
+        F.min(F.when(F.col("_people") & (F.col("_name") != ""), F.col("_name"))).alias("_name"),
+        F.max("ceremony").alias("ceremony"), F.max("winner").alias("winner"))
+    return once.groupBy("person_id").agg(
+        F.min("_name").alias("name"), F.count(F.lit(1)).alias("nominations"), F.count_if("winner").alias("wins"),
+        F.min("ceremony").cast("int").alias("first_ceremony"), F.max("ceremony").cast("int").alias("last_ceremony"))
+
+
 # ----------------------------------------------------------------- checks
 
 def key_violations(wh: Warehouse) -> DataFrame:
@@ -289,6 +309,22 @@ def orphan_nominations(wh: Warehouse) -> DataFrame:
     return orphan_rows(wh.nominations, wh.imdb_movies, "filmid", "movie_id").select("nomid", "filmid")
 
 
+def award_link_audit(wh: Warehouse) -> DataFrame:
+    """Per current award, whether its film id and its title lead to the same catalogue film.
+
+    Films are counted per title before they meet the awards, and the film with
+    the award's id is looked up alone, so remakes multiply no rows.
+    """
+    catalogue = wh.catalogue.select("movie_id", title_key("movie_name").alias("_key"))
+    titles = catalogue.where("_key is not null").groupBy("_key").agg(F.count(F.lit(1)).alias("title_films"))
+    by_id = catalogue.select(F.col("movie_id").alias("filmid"), F.col("_key").alias("_id_key"), F.lit(True).alias("id_listed"))
+    return (wh.awards.select("nomid", "film", "filmid", title_key("film").alias("_key"))
+            .join(titles, "_key", "left").join(by_id, "filmid", "left")
+            .select("nomid", "film", "filmid", F.coalesce("id_listed", F.lit(False)).alias("id_listed"),
+                    F.coalesce("title_films", F.lit(0)).cast("long").alias("title_films"),
+                    F.coalesce(F.col("_id_key") == F.col("_key"), F.lit(False)).alias("same_film")))
+
+
 def type_violations(wh: Warehouse) -> DataFrame:
     """Raw values longer than the declared limits of the two source tables."""
     return (length_violations(wh.listing_rows, LISTING_LIMITS, "listings")

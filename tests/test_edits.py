@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 
 from reelhouse.operators.batches import resolve_in_order
-from reelhouse.plans import edits
+from reelhouse.plans import edits, jobs
+from reelhouse.sources import tables
 from tests.test_handworked import CHANGE_SCHEMA, change
 
 
@@ -67,7 +68,7 @@ def test_add_movies_rejects_whole_batches(spark, wh):
     assert ids == ["tt1", "tt2", "tt3", "tt4", "tt5", "tt6"]
     names = {r["movie_id"]: r["movie_name"] for r in edits.add_movies(wh, changes).collect()}
     assert names["tt6"] == "Later"
-    log = edits.insert_movies_audited(wh, changes).orderBy("log_id").collect()
+    log = edits.insert_movies_audited(wh, changes)[1].orderBy("log_id").collect()
     assert [r["log_id"] for r in log] == [1, 2]
     assert all(r["status"] == "SUCCESS" and r["error_message"] is None for r in log)
 
@@ -163,3 +164,27 @@ def test_batches_apply_in_order_across_actions(spark, wh):
     assert movies["tt1"] == ("Back", Decimal("4.0")) and movies["tt5"] == ("Newer", Decimal("8.0"))
     names = {r["nomineeids"]: r["name"] for r in spark.read.parquet(f"{out}/nominees").collect()}
     assert names["p9"] == "Thomas" and names["p8"] == "Trin"
+
+
+# ------------------------------------------------------- written edit tables
+
+def beside(spark, stored, name):
+    """Another table that the job wrote into the same folder."""
+    return spark.read.parquet(stored.inputFiles()[0].rsplit("/", 2)[0] + f"/{name}")
+
+
+def test_edit_jobs_write_all_their_tables(spark, medium_dir):
+    wh, changes = jobs.warehouse_of(spark, medium_dir), tables.change_requests(spark, medium_dir)
+    added = edits.accepted_movie_inserts(wh, changes).count()
+    assert added > 0
+    assert jobs.add_movies(spark, medium_dir).count() == wh.imdb_movies.count() + added
+    directors = jobs.add_directors(spark, medium_dir)
+    links = beside(spark, directors, "movie_directors")
+    assert links.count() - wh.movie_directors.count() == directors.count() - wh.directors.count() > 0
+    log = jobs.insert_movies_audited(spark, medium_dir)
+    assert log.count() == added and beside(spark, log, "imdb_movies").count() == wh.imdb_movies.count() + added
+    films = jobs.delete_films_guarded(spark, medium_dir)
+    blocked = beside(spark, films, "transaction_log")
+    assert films.count() <= wh.films.count()
+    assert blocked.select("action", "status").distinct().count() == 1 and blocked.first().status == "FAILED"
+    assert [r.log_id for r in blocked.orderBy("log_id").collect()] == list(range(1, blocked.count() + 1))
