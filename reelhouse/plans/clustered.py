@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.plans.warehouse import Warehouse
@@ -45,22 +46,22 @@ def write_clustered_tables(wh: Warehouse, base_dir: str, prefix: str | None = No
                           "categories": wh.categories, "ceremonies": wh.ceremonies,
                           "nominees": wh.nominees, "genres": wh.genres,
                           "movie_genres": wh.movie_genres})
-    for name, (keys, parts) in LAYOUT.items():
+
+    def write(name: str) -> DataFrame:
+        keys, parts = LAYOUT[name]
         source = wh.table(name)
-        table = write_clustered(source, f"{prefix}_{name}", keys, os.path.join(base_dir, name),
-                                buckets, parts)
+        table = write_clustered(source, f"{prefix}_{name}", keys, os.path.join(base_dir, name), buckets, parts)
         table = table.select(*source.columns)
         if verify and not same_rows(source, table):
             raise RuntimeError(f"clustered table {name} does not hold the rows it was written from")
-        stored._built[name] = table
+        return table
+
+    # Independent jobs, written side by side.
+    with ThreadPoolExecutor(max_workers=len(LAYOUT)) as pool:
+        stored._built.update(zip(LAYOUT, pool.map(write, LAYOUT), strict=True))
     summary = None
     for name in LAYOUT:
         part = stored.table(name).agg(F.count(F.lit(1)).cast("long").alias("rows")) \
             .select(F.lit(name).alias("table"), "rows")
         summary = part if summary is None else summary.unionByName(part)
     return summary, stored
-
-
-def clustered_session_ready(spark: SparkSession) -> None:
-    """Bucketed reads must be enabled for the clustered joins to skip the shuffle."""
-    spark.conf.set("spark.sql.sources.bucketing.enabled", "true")

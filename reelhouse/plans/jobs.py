@@ -441,11 +441,17 @@ def actor_filmography(spark, data_dir):
 
 
 def filter_request_overviews(spark, data_dir):
-    return requests.filter_request_overviews(_requests(spark, data_dir), frame_of(spark, data_dir))
+    """Headline numbers of every request, computed once for equal filters."""
+    frame = frame_of(spark, data_dir)
+    return panels.for_every_request(_requests(spark, data_dir), panels.FILTER,
+                                    lambda few: requests.filter_request_overviews(few, frame))
 
 
 def request_genre_success(spark, data_dir):
-    return requests.request_genre_success(_requests(spark, data_dir), frame_of(spark, data_dir))
+    """Genre success of every overview request, computed once for equal filters."""
+    frame = frame_of(spark, data_dir)
+    return panels.for_every_request(_asks(spark, data_dir, requests.OVERVIEW_PAGE), panels.FILTER,
+                                    lambda few: requests.request_genre_success(few, frame))
 
 
 def _asks(spark, data_dir, page):

@@ -118,7 +118,7 @@ def movies_with_genres(wh: Warehouse) -> DataFrame:
 
 def genres_with_movies(wh: Warehouse) -> DataFrame:
     return (_genre_links(wh).select("genre_id", "genre", "movie_name")
-            .orderBy(F.col("genre").asc_nulls_last()))
+            .orderBy(F.col("genre").asc_nulls_last(), F.col("movie_name").asc_nulls_last()))
 
 
 # ---------------------------------------------------------------- reports

@@ -16,8 +16,8 @@ of the dashboard frame.  None of the plans below does that:
 * Distinct-title counts per genre token (genre success) use a per-token
   prefix table of single-year titles, plus an explicit join for the rare
   titles that span several years.
-* Title search joins requests to films through an n-gram index of the
-  lower-cased titles and then checks the full LIKE pattern on the candidates.
+* Title search joins each distinct text to films through its rarest n-gram and
+  then checks the whole pattern on the candidates.
 * Director, actor and film pages are plain equi-joins on the chosen name or
   id.
 """
@@ -34,6 +34,7 @@ from reelhouse.functions.columns import (
 from reelhouse.plans.dashboard import (
     actor_rows, dashboard_genre_tokens, filter_condition, genre_condition,
 )
+from reelhouse.session import freeze
 
 EXPLORER_PAGE = "Movie Explorer"
 DIRECTORS_PAGE = "Directors"
@@ -375,21 +376,21 @@ def _films(m: DataFrame) -> DataFrame:
     return m.select("movie_id", "movie_name", "year", "rating", "votes").distinct()
 
 
-def _grams(text: Column, n: int) -> Column:
-    """All substrings of length n of text (an array; empty when shorter)."""
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - (n - 1), F.lit(1))),
-                       lambda i: F.substring(text, i, n)) if n > 0 else F.array(F.lit(""))
+def _grams(text: Column, n: Column | int) -> Column:
+    """All different substrings of length n of a text that has n characters or more."""
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))),
+                                        lambda i: F.substring(text, i, n)))
 
 
 def search_movies(requests: DataFrame, m: DataFrame) -> DataFrame:
     """Films whose lower-cased title matches each explorer request's text.
 
-    The pattern is ``%text%`` with % and _ as the only wildcards.  Every
-    match contains the longest wildcard-free piece of the text, so requests
-    are joined to films on one n-gram of that piece (n = min(3, its length))
-    through an index of the titles' n-grams, and the full LIKE is checked on
-    those candidates.  Texts made only of wildcards join on the empty gram,
-    which every title carries.
+    The pattern is ``%text%`` with % and _ as the only wildcards.  Every match
+    contains the longest wildcard-free piece of the text and so all its n-grams
+    (n = min(3, its length)).  An index keeps the titles' n-grams that some text
+    has; each text meets only the films with its rarest one, and the whole
+    pattern is checked on those.  Equal texts are searched once.  Texts made
+    only of wildcards use the empty gram, which every title carries.
     """
     asks = (requests.where((F.col("page") == EXPLORER_PAGE) & F.col("search_text").isNotNull()
                            & (F.col("search_text") != ""))
@@ -397,28 +398,30 @@ def search_movies(requests: DataFrame, m: DataFrame) -> DataFrame:
     pieces = F.split(F.col("_text"), "[%_]", -1)
     longest = F.aggregate(pieces, F.lit(""),
                           lambda acc, p: F.when(F.length(p) > F.length(acc), p).otherwise(acc))
-    asks = asks.withColumn("_piece", longest)
-    asks = (asks.withColumn("_n", F.least(F.length("_piece"), F.lit(3)))
-            .withColumn("_gram", F.substring("_piece", 1, 3).substr(F.lit(1), F.col("_n")))
-            .withColumn("_pattern", like_contains_pattern(F.col("_text"))))
-    needed = asks.select(F.collect_set("_n")).scalar()
-
-    films = _films(m).withColumn("_lname", F.lower("movie_name"))
-    parts = []
-    for n in (0, 1, 2, 3):
-        grams = (films.where(F.array_contains(needed, F.lit(n)) & F.col("_lname").isNotNull()
-                             & (F.length("_lname") >= n))
-                 .select("movie_id", F.lit(n).alias("_n"),
-                         F.explode(F.array_distinct(_grams(F.col("_lname"), n))).alias("_gram")))
-        parts.append(grams)
-    index = parts[0]
-    for p in parts[1:]:
-        index = index.unionByName(p)
-
-    candidates = asks.join(index, ["_n", "_gram"], "inner").select("request_id", "movie_id", "_pattern")
-    matched = (candidates.join(films, "movie_id", "inner")
-               .where(F.expr("_lname LIKE _pattern")))
-    return (matched.select("request_id", "movie_id", "movie_name", "year", "rating", "votes")
+    texts = asks.select("_text").distinct().withColumn("_piece", longest).withColumn("_n", F.least(F.length("_piece"), F.lit(3)))
+    wanted = freeze(texts.select("_text", "_n", F.explode(_grams(F.col("_piece"), F.col("_n"))).alias("_gram")))
+
+    films = _films(m).withColumn("_lname", F.lower("movie_name")).where("_lname is not null")
+    lengths = [r["_n"] for r in wanted.select("_n").distinct().collect()]  # some of 0, 1, 2 and 3
+    if not lengths:
+        return _films(m).select(F.lit(0).cast("long").alias("request_id"), "*").limit(0)
+
+    def grams_of(n: int) -> Column:
+        found = F.transform(_grams(F.col("_lname"), n), lambda g: F.struct(F.lit(n).alias("_n"), g.alias("_gram")))
+        return F.when(F.length("_lname") >= n, found).otherwise(F.array())
+
+    grams = F.explode(F.flatten(F.array(*map(grams_of, lengths))))
+    index = freeze(films.select("movie_id", grams.alias("_g")).select("movie_id", "_g.*")
+                   .join(wanted.select("_n", "_gram").distinct(), ["_n", "_gram"], "left_semi"))
+    holders = index.groupBy("_n", "_gram").agg(F.count(F.lit(1)).alias("_films"))
+    # A gram that no title has is the rarest of all, and leads to no film.
+    rarest = wanted.join(holders, ["_n", "_gram"], "left").groupBy("_text", "_n").agg(
+        F.min_by("_gram", F.struct(F.coalesce("_films", F.lit(0)), "_gram")).alias("_gram"))
+    plain = ~F.col("_text").rlike("[%_]")
+    matches = F.when(plain, F.col("_lname").contains(F.col("_text"))).otherwise(F.expr("_lname LIKE _pattern"))
+    matched = (rarest.join(index, ["_n", "_gram"]).select("_text", like_contains_pattern(F.col("_text")).alias("_pattern"), "movie_id")
+               .join(films, "movie_id").where(matches))
+    return (asks.join(matched, "_text").select("request_id", "movie_id", "movie_name", "year", "rating", "votes")
             .orderBy(F.col("request_id").asc(), F.col("rating").desc_nulls_last()))
 
 

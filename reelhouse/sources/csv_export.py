@@ -31,6 +31,9 @@ from reelhouse.schemas import AWARD_LIMITS, LISTING_COLUMNS, LISTING_LIMITS, LIS
 CATALOGUE_PREFIX = "catalogue_export_"
 AWARDS_PREFIX = "awards_export_"
 
+# Headers of at most so many files are sent to every task.
+BROADCAST_HEADERS = 10_000
+
 CSV_LINES_SCHEMA = StructType([
     StructField("line_id", LongType()), StructField("file", StringType()),
     StructField("line_no", IntegerType()), StructField("line", StringType()),
@@ -70,11 +73,13 @@ def split_record(line: Column) -> Column:
 
 
 def _header_names(line: Column, lower: bool) -> Column:
-    """Header names without a byte-order mark and outer white space."""
-    fields = F.split(F.regexp_replace(line, "^\ufeff", ""), ",", -1)
+    """Header names without a byte-order mark, quotes and outer white space; padding may stand around the quotes."""
+    text = F.regexp_replace(line, "^\ufeff", "")
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), F.lit(1))
+    fields = F.when(text.rlike(_RECORD), quoted).otherwise(F.split(text, ",", -1))
 
     def name(f: Column) -> Column:
-        s = strip_unicode(f)
+        s = strip_unicode(_unquote(strip_unicode(f)))
         return F.lower(s) if lower else s
 
     return F.transform(fields, name)
@@ -127,6 +132,9 @@ def parse_export(lines: DataFrame, prefix: str, types: Mapping[str, str],
     mine = lines.where(F.col("file").startswith(prefix))
     headers = (mine.where(F.col("line_no") == 1)
                .select("file", _header_names(F.col("line"), lower_header).alias("_header")))
+    # One export may hold most lines, which need not be moved to meet their header.
+    if headers.limit(BROADCAST_HEADERS + 1).count() <= BROADCAST_HEADERS:
+        headers = F.broadcast(headers)
     body = (mine.where((F.col("line_no") > 1) & (strip_unicode(F.col("line")) != ""))
             .join(headers, "file", "left"))
     parsed = evaluate_once(body, {

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -28,8 +29,12 @@ def write_clustered(df: DataFrame, name: str, keys: Sequence[str], path: str, bu
     Rows are first hash-partitioned on the keys into ``buckets`` partitions
     (the hash bucketing uses), so each bucket is written by one task as one
     file per directory partition, instead of one file per task and bucket.
+    Rows without a key belong to one bucket, so they are dealt out evenly and
+    written as several files of it.
     """
-    writer = (df.repartition(buckets, *keys).write.mode("overwrite").format("parquet")
+    keyless = F.col(keys[0]).isNull()
+    dealt = df.where(~keyless).repartition(buckets, *keys).unionByName(df.where(keyless).repartition(buckets))
+    writer = (dealt.write.mode("overwrite").format("parquet")
               .option("path", path).bucketBy(buckets, *keys).sortBy(*keys))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -119,3 +119,24 @@ def test_merged_exports_keep_every_title(spark, small_dir):
                   for flag in nominated.get((r["movie_name"] or "").strip().lower(), [0]))
     got = sorted((r["movie_id"] or "", r["winner"]) for r in jobs.merge_csv_exports(spark, small_dir).collect())
     assert got == want
+
+
+def test_quoted_and_padded_headers_are_recognised(spark, tmp_path):
+    path = tmp_path / "films.csv"
+    path.write_text('﻿"movie_id", "movie_name" ,"a, ""b"""\ntt1,"One, two",x\ntt2,Three,y\n', encoding="utf-8")
+    one = tmp_path / "plain.csv"
+    one.write_text('"movie_id","movie_name"\ntt1,"One, two"\n', encoding="utf-8")
+    rows, rejects = csv_export.read_csv_source(spark, str(one), ["movie_id", "movie_name"])
+    assert [tuple(r) for r in rows.collect()] == [("tt1", "One, two")] and rejects.count() == 0
+    header = spark.createDataFrame([(path.read_text(encoding="utf-8").splitlines()[0].replace(' "movie_name" ', '"movie_name"'),)], "line string")
+    assert header.select(csv_export._header_names(header.line, False)).first()[0] == ["movie_id", "movie_name", 'a, "b"']
+    padded = spark.createDataFrame([(' "Film" , Name',)], "line string")
+    assert padded.select(csv_export._header_names(padded.line, True)).first()[0] == ["film", "name"]
+
+
+def test_export_with_a_quoted_header_is_parsed(spark):
+    names = ",".join(f'"{c}"' for c in csv_export.LISTING_COLUMNS)
+    record = "tt1,One,1999,,,,7.5,,,,,10,"
+    lines = spark.createDataFrame([(1, "catalogue_export_1", 1, names), (2, "catalogue_export_1", 2, record)], csv_export.CSV_LINES_SCHEMA)
+    rows, rejects = csv_export.parse_catalogue(lines)
+    assert [(r.movie_id, r.year) for r in rows.collect()] == [("tt1", 1999)] and rejects.count() == 0
