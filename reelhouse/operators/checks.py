@@ -60,6 +60,6 @@ def any_over_limit(limits: Mapping[str, int]):
 
 
 def repeated_within(df: DataFrame, group: Sequence[str], key: Sequence[str]) -> DataFrame:
-    """Groups (e.g. batches) in which some key value occurs more than once."""
-    return (df.groupBy(*group, *key).agg(F.count(F.lit(1)).alias("_n"))
+    """Groups (e.g. batches) in which some key value occurs more than once; a NULL repeats no other NULL."""
+    return (df.dropna(subset=list(key)).groupBy(*group, *key).agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") > 1).select(*group).distinct())

@@ -17,7 +17,7 @@ log_id follows (batch_id, change_id).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.batches import resolve_in_order
@@ -244,6 +244,52 @@ def audit_log(wh: Warehouse, changes: DataFrame) -> DataFrame:
     return _number_log(entries, changes).orderBy(F.col("log_id").desc())
 
 
+# ------------------------------------------------------------- outcomes
+
+def _updated(requests: DataFrame, key: str, targets: DataFrame) -> DataFrame:
+    """Update requests with their outcome; ``targets(key, rows)`` counts the rows that a key names."""
+    bad = repeated_within(requests, ["batch_id"], [key]).withColumn("_bad", F.lit(True))
+    return requests.join(bad, "batch_id", "left").join(targets, key, "left").select(
+        "change_id", F.when(F.col("_bad"), "rejected").when(F.col("rows") > 0, "applied").alias("outcome"), "rows")
+
+
+def _removed(requests: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
+    """For each key that names rows, the first request for it, which removes them all."""
+    first = requests.groupBy(*keys).agg(F.min(F.struct("batch_id", "change_id")).alias("_first"))
+    return first.join(targets, keys).select(F.col("_first.change_id").alias("change_id"), F.lit("applied").alias("outcome"), "rows")
+
+
+def change_request_outcomes(wh: Warehouse, changes: DataFrame) -> DataFrame:
+    """``change_id, batch_id, action, outcome, rows`` of every request, each judged by the edit of its action alone.
+
+    Outcomes are applied, rejected (with its batch), blocked (a film with
+    nominations) and no effect; ``rows`` counts the rows added, set or removed.
+    """
+    def counted(table: DataFrame, *keys: Column) -> DataFrame:
+        return table.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+
+    nominee_requests = requests_of(changes, ADD_NOMINEE)
+    added = (accepted_movie_inserts(wh, changes).select("change_id")
+             .unionByName(accepted_director_inserts(wh, changes).select("change_id"))
+             .unionByName(nominee_requests.join(_bad_batches(nominee_requests, any_over_limit(NOMINEE_LIMITS)), "batch_id", "left_anti")
+                          .select("change_id")).select("change_id", F.lit("applied").alias("outcome"), F.lit(1).alias("rows")))
+    films = _film_delete_requests(wh, changes)
+    movies = wh.imdb_movies.select("movie_id", F.lit(1).alias("rows"))
+    judged = (added
+              .unionByName(_updated(requests_of(changes, UPDATE_RATING), "movie_id", movies))
+              .unionByName(_updated(requests_of(changes, RENAME_NOMINEE), "nomineeids", counted(wh.nominees, F.col("nomineeids"))))
+              .unionByName(_removed(requests_of(changes, DELETE_MOVIE), ["movie_id"], movies))
+              .unionByName(_removed(requests_of(changes, REMOVE_STAR), ["movie_id", "star_id"],
+                                    wh.movie_stars.withColumn("rows", F.lit(1))))
+              .unionByName(_removed(films.where(~F.col("_blocked")), ["movie_id"], counted(wh.films, F.col("filmid").alias("movie_id"))))
+              .unionByName(films.where("_blocked").select("change_id", F.lit("blocked").alias("outcome"), F.lit(0).alias("rows"))))
+    otherwise = F.when(F.col("action").isin(ADD_MOVIE, ADD_DIRECTOR, ADD_NOMINEE), "rejected").otherwise("no effect")
+    outcome = F.coalesce("outcome", otherwise)
+    return changes.select("change_id", "batch_id", "action").join(judged, "change_id", "left").select(
+        "change_id", "batch_id", "action", outcome.alias("outcome"),
+        F.when(outcome == "applied", F.col("rows")).otherwise(0).cast("long").alias("rows"))
+
+
 # ---------------------------------------------------------- the whole job
 
 def _latest_since(rows: DataFrame, requests: DataFrame, key: str, value: str) -> DataFrame:

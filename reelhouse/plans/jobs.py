@@ -21,8 +21,9 @@ from reelhouse.plans import (
     clustered, dashboard, density, edits, history, network, panels, reports, requests, warehouse, win_model,
 )
 from reelhouse.plans.dashboard import Filters
+from reelhouse.schemas import AWARD_HEADERS, LISTING_COLUMNS
 from reelhouse.session import freeze, scratch_dir, shared_dir
-from reelhouse.sources import csv_export, tables
+from reelhouse.sources import csv_export, csv_writer, tables
 from reelhouse.sources.sinks import write_table
 from reelhouse.streaming import upsert
 
@@ -346,6 +347,10 @@ def apply_change_batches(spark, data_dir):
                                       scratch_dir(spark, "edited-warehouse"))
 
 
+def change_request_outcomes(spark, data_dir):
+    return edits.change_request_outcomes(warehouse_of(spark, data_dir), _changes(spark, data_dir))
+
+
 # --------------------------------------------------------------- dashboard
 
 def build_award_dashboard_frame(spark, data_dir):
@@ -526,6 +531,14 @@ def merge_csv_exports(spark, data_dir):
     return dashboard.merge_by_title(catalogue, side)
 
 
+def export_dashboard_csvs(spark, data_dir):
+    """Write the current catalogue and awards as the two CSV files that the dashboard loads; return their records."""
+    wh, out = warehouse_of(spark, data_dir), scratch_dir(spark, "dashboard-csvs")
+    films = csv_writer.write_single_csv(wh.catalogue, {c: c for c in LISTING_COLUMNS}, out, "imdb_final.csv")
+    awards = csv_writer.write_single_csv(wh.awards, AWARD_HEADERS, out, "oscars_final.csv")
+    return films.unionByName(awards)
+
+
 # --------------------------------------------------------------- streaming
 
 def _stream_job(spark, data_dir, table, keys, order_col, purpose):

@@ -15,6 +15,13 @@ AWARD_COLUMNS = [
     "film", "filmid", "name", "nomineeids", "winner",
 ]
 
+# Award columns in the order of the awards export, under its headers.
+AWARD_HEADERS = {
+    "ceremony": "Ceremony", "year": "Year", "class": "Class", "canonicalcategory": "CanonicalCategory",
+    "category": "Category", "nomid": "NomId", "film": "Film", "filmid": "FilmId", "name": "Name",
+    "nomineeids": "NomineeIds", "winner": "Winner",
+}
+
 # Spark types of the catalogue columns.
 LISTING_TYPES = {
     "movie_id": "string", "movie_name": "string", "year": "int",

@@ -188,3 +188,38 @@ def test_edit_jobs_write_all_their_tables(spark, medium_dir):
     assert films.count() <= wh.films.count()
     assert blocked.select("action", "status").distinct().count() == 1 and blocked.first().status == "FAILED"
     assert [r.log_id for r in blocked.orderBy("log_id").collect()] == list(range(1, blocked.count() + 1))
+
+
+def test_outcome_of_every_request(spark, wh):
+    films = [r.filmid for r in wh.films.collect()]
+    nominee = wh.nominees.groupBy("nomineeids").count().orderBy("nomineeids").first()
+    star = wh.movie_stars.orderBy("movie_id", "star_id").first()
+    requests = [
+        (change(1, 1, "add_movie", movie_id="tt5", movie_name="New"), "applied", 1),
+        (change(2, 2, "add_movie", movie_id="tt5", movie_name="Again"), "rejected", 0),
+        (change(3, 2, "update_rating", movie_id="tt1", rating=None), "applied", 1),
+        (change(4, 2, "update_rating", movie_id="tt5"), "no effect", 0),  # only add_movies knows tt5
+        (change(5, 3, "update_rating", movie_id="tt1"), "rejected", 0),
+        (change(6, 3, "update_rating", movie_id="tt1"), "rejected", 0),
+        (change(7, 4, "update_rating", movie_id=None), "no effect", 0),
+        (change(8, 4, "update_rating", movie_id=None), "no effect", 0),
+        (change(9, 4, "rename_nominee", nomineeids=nominee["nomineeids"], name="N"), "applied", nominee["count"]),
+        (change(10, 6, "delete_movie", movie_id="tt1"), "no effect", 0),
+        (change(11, 5, "delete_movie", movie_id="tt1"), "applied", 1),  # its batch comes first
+        (change(12, 5, "remove_star", movie_id=star.movie_id, star_id=star.star_id), "applied", 1),
+        (change(13, 5, "remove_star", movie_id=star.movie_id, star_id=star.star_id), "no effect", 0),
+        (change(14, 5, "add_nominee", nomineeids="x" * 151), "rejected", 0),
+        (change(15, 5, "delete_film", movie_id="tt999"), "no effect", 0),
+        (change(16, 5, "unheard_of", movie_id="tt1"), "no effect", 0),
+    ]
+    nominated = {r.filmid for r in wh.nominations.collect()}
+    requests.append((change(17, 5, "delete_film", movie_id=next(f for f in films if f in nominated)), "blocked", 0))
+    found = edits.change_request_outcomes(wh, spark.createDataFrame([r for r, *_ in requests], CHANGE_SCHEMA))
+    assert {r.change_id: (r.outcome, r.rows) for r in found.collect()} == {r[0]: (outcome, n) for r, outcome, n in requests}
+
+
+def test_applied_inserts_are_those_logged(spark, medium_dir):
+    found = jobs.change_request_outcomes(spark, medium_dir)
+    assert found.count() == tables.change_requests(spark, medium_dir).count()
+    applied = found.where("action = 'add_movie' and outcome = 'applied'").count()
+    assert applied == jobs.insert_movies_audited(spark, medium_dir).count() > 0
