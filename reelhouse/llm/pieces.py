@@ -10,6 +10,7 @@ it holds a bounded number of words, and starting it afresh changes no result.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,11 +19,12 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from reelhouse.llm.common import keyed_texts
+from reelhouse.llm.common import blocks, keyed_texts
 
 MARK = "▁"
 CHUNK = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 TABLE_WORDS = 300_000
+BLOCK_CHARS = 1 << 21  # of texts encoded together
 
 
 class ChunkTable:
@@ -36,23 +38,21 @@ class ChunkTable:
         self.end = np.int32(self.codec.eos_id()).tobytes()
         self.ids: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Ids of ``text`` and the end id, as 32-bit integers."""
-        chunks = CHUNK.findall(MARK + text.replace(" ", MARK)) if text else []
-        try:
-            return b"".join(map(self.ids.__getitem__, chunks)) + self.end
-        except KeyError:
-            self.learn(set(chunks))
-            return b"".join(map(self.ids.__getitem__, chunks)) + self.end
-
-    def learn(self, chunks: set[str]) -> None:
-        if len(self.ids) + len(chunks) > TABLE_WORDS:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text and the end id, as 32-bit integers."""
+        chunks = [CHUNK.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
+        new = {c for words in chunks for c in words if c not in self.ids}
+        if len(self.ids) + len(new) > TABLE_WORDS:
             self.ids.clear()
-        new = [c for c in chunks if c not in self.ids]
+            new = {c for words in chunks for c in words}
+        self.learn(list(new))
+        return [b"".join(map(self.ids.__getitem__, words)) + self.end for words in chunks]
+
+    def learn(self, chunks: list[str]) -> None:
         # the codec puts a marker before each text, so one is taken off here
-        for chunk, ids in zip(new, self.codec.encode([c[1:] for c in new], num_threads=1), strict=True):
-            self.ids[chunk] = np.array(ids, np.int32).tobytes()
-        if MARK in chunks:  # nothing is left of it to encode
+        for chunk, ids in zip(chunks, self.codec.encode([c[1:] for c in chunks], num_threads=1), strict=True):
+            self.ids[chunk] = array("i", ids).tobytes()
+        if MARK in self.ids:  # nothing is left of it to encode
             self.ids[MARK] = np.int32(self.codec.piece_to_id(MARK)).tobytes()
 
 
@@ -72,7 +72,8 @@ def encode_texts(docs: DataFrame, model: bytes,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = chunk_table(model).encode
         for batch in batches:
-            rows = [encode(t or "") for t in batch.column("text").to_pylist()]
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            rows = [ids for first, last in blocks(map(len, texts), BLOCK_CHARS) for ids in encode(texts[first:last])]
             ends = np.cumsum([0, *map(len, rows)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                            pa.array(np.frombuffer(b"".join(rows), np.int32)))
