@@ -2,6 +2,12 @@
 
 Each stage takes ``(spark, docs, folder)`` and works on all that the one before
 it kept.  All but the last return the columns of ``documents``.
+
+Null and empty texts are not toxic, have no known language and so end with the
+second stage.  Rows that are equal in id and text count as one from the third
+stage on; rows that share only the id each keep their own text.  Of equal or
+near-equal texts, that with the smallest id stays, one without an id only if
+there is no other.  An empty table passes all stages.
 """
 
 from __future__ import annotations
@@ -29,10 +35,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language: those without letters go, and those where no language makes up a third."""
+    """Documents in a known language: those without letters go, and those where no language makes up a third.
+
+    The share of a language does not depend on the length of the text, so short ones stay.
+    """
     profiles = language.learn_profiles(docs)
     found = language.language_mix(docs.select(text_hash().alias("doc_id"), "text"), profiles)
-    return without(docs, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < 1 / 3)))
+    share = F.coalesce(F.array_max(F.map_values("mix")), F.lit(0.0))
+    return without(docs, found.where((F.col("lang_pred") == language.UNKNOWN) | (share < 1 / 3)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
