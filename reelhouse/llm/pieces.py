@@ -73,11 +73,11 @@ def encode_texts(docs: DataFrame, model: bytes,
         encode = chunk_table(model).encode
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            rows = [ids for first, last in blocks(map(len, texts), BLOCK_CHARS) for ids in encode(texts[first:last])]
-            ends = np.cumsum([0, *map(len, rows)]) // 4
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                           pa.array(np.frombuffer(b"".join(rows), np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
+            for first, last in blocks(map(len, texts), BLOCK_CHARS):
+                rows = encode(texts[first:last])
+                ends = np.cumsum([0, *map(len, rows)]) // 4
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, last - first), ids], ["doc_id", "ids"])
 
     texts = keyed_texts(docs, id_col, text_col)
     return texts.mapInArrow(run, f"doc_id {dict(texts.dtypes)['doc_id']}, ids array<int>")
