@@ -35,6 +35,7 @@ from reelhouse.plans.dashboard import (
     actor_rows, dashboard_genre_tokens, filter_condition, genre_condition,
 )
 from reelhouse.session import freeze
+from reelhouse.sources.sinks import bucket_count
 
 EXPLORER_PAGE = "Movie Explorer"
 DIRECTORS_PAGE = "Directors"
@@ -411,8 +412,10 @@ def search_movies(requests: DataFrame, m: DataFrame) -> DataFrame:
         return F.when(F.length("_lname") >= n, found).otherwise(F.array())
 
     grams = F.explode(F.flatten(F.array(*map(grams_of, lengths))))
+    # The index is small but its matches are many, so it is dealt to as many tasks as the session shuffles to.
     index = freeze(films.select("movie_id", grams.alias("_g")).select("movie_id", "_g.*")
-                   .join(wanted.select("_n", "_gram").distinct(), ["_n", "_gram"], "left_semi"))
+                   .join(wanted.select("_n", "_gram").distinct(), ["_n", "_gram"], "left_semi")
+                   .repartition(bucket_count(m.sparkSession), "movie_id"))
     holders = index.groupBy("_n", "_gram").agg(F.count(F.lit(1)).alias("_films"))
     # A gram that no title has is the rarest of all, and leads to no film.
     rarest = wanted.join(holders, ["_n", "_gram"], "left").groupBy("_text", "_n").agg(
