@@ -207,3 +207,51 @@ def test_likelihood_of_long_unseen_words(spark, model):
     for learn in (docs.doc_id < 50, docs.doc_id < 0):
         got = {r.doc_id: r.score for r in likelihood.score_texts(docs, learn, model).collect()}
         assert got[50] < -1000 and 9.9 < got[51] / got[50] < 10.1
+
+
+def segmentations(text, names):
+    """Every way to cut ``text`` into pieces, by plain recursion."""
+    if not text:
+        yield []
+    for end in range(1, len(text) + 1):
+        if text[:end] in names:
+            yield from ([text[:end], *rest] for rest in segmentations(text[end:], names))
+
+
+def test_lattice_adds_up_all_segmentations():
+    names = ["▁", "a", "b", "ab", "ba", "▁a", "▁ab", "aba", *(f"<0x{b:02X}>" for b in range(256))]
+    logs = np.log(np.random.default_rng(7).dirichlet(np.ones(len(names))))
+    number = {n: i for i, n in enumerate(names)}
+    words = ["abab", "a", "", "bba", "ababababab", "aaaa"]
+    lattice = likelihood.Lattice(names)
+    seen = np.zeros(len(names))
+    for word, score in zip(words, lattice.scores(words, logs), strict=True):
+        cuts = [[number[p] for p in cut] for cut in segmentations("▁" + word, number)]
+        chances = [math.exp(logs[cut].sum()) for cut in cuts]
+        assert math.isclose(score, math.log(sum(chances)), rel_tol=1e-12)
+        for cut, chance in zip(cuts, chances, strict=True):
+            np.add.at(seen, cut, chance / sum(chances))
+    assert np.allclose(lattice.expected(words, logs), seen)
+    # a letter without a piece is spelled in bytes, a zero byte too
+    for word in ("é", "\0"):
+        spelled = sum(logs[number[f"<0x{b:02X}>"]] for b in word.encode())
+        assert np.allclose(lattice.scores([word, "a" + word], logs) - spelled, lattice.scores(["", "a"], logs))
+
+
+def test_likelihood_counts_and_base_score(spark, model):
+    chance = random.Random(8)
+    texts = [(i, sentence(chance, chance.randrange(30))) for i in range(60)] + [(60, "Odd\x00   WORDS the\tmill"), (61, None)]
+    docs = rows(spark, texts)
+    tokens = {i: [*(t or "").lower().encode().split(), b""] for i, t in texts}
+    seen = defaultdict(int)
+    for i in range(0, 62, 2):
+        for token in tokens[i]:
+            seen[token] += 1
+    whole, classes = sum(seen.values()), docs.withColumn("kind", docs.doc_id % 3)
+    for column in (None, "kind"):
+        for r in likelihood.score_texts(classes, docs.doc_id % 2 == 0, model, class_col=column).collect():
+            mine = tokens[r.doc_id]
+            assert (r.n_tokens, r.n_known, r.train_tokens) == (len(mine), sum(t in seen for t in mine), whole)
+            want = sum(math.log10((seen.get(t, 0) + 1) / (whole + len(seen) + 1)) for t in mine)
+            assert math.isclose(r.base_score, want, rel_tol=1e-9) and math.isfinite(r.score)
+    assert likelihood.score_texts(docs.limit(0), docs.doc_id > 0, model).count() == 0
