@@ -4,7 +4,8 @@ The graph starts from several orders of the vectors by random hyperplanes,
 within which near vectors mostly stand close together.  Each round of
 NN-descent then joins every vector with its neighbours, in both directions:
 vectors that share a neighbour are compared, and each keeps its best, until few
-lists of neighbours change.  A query enters the graph at a few landmarks and at
+lists of neighbours change.  Two vectors that have met at a shared neighbour are
+not compared there again, so later rounds cost only what has changed.  A query enters the graph at a few landmarks and at
 its own vector, and follows the edges of the best vectors found so far until it
 has followed those of all of them.
 
@@ -119,30 +120,55 @@ def with_vectors(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every pair of neighbours of a node: each other's nearest."""
+    """For pairs of neighbours of a node that have not met there: each other's nearest, where a list has room for them."""
     for batch in batches:
         for start in range(0, len(batch), 512):
             found = []
-            for others, vectors in zip(batch["others"][start:start + 512], batch["vectors"][start:start + 512], strict=True):
-                other, vector = others.values.to_numpy(), unpack(vectors.values)
+            for row in zip(*(batch[c][start:start + 512] for c in ("others", "vectors", "floors", "met")), strict=True):
+                other, floor, met = (x.values.to_numpy(zero_copy_only=False) for x in (row[0], row[2], row[3]))
+                vector = unpack(row[1].values)
                 scores = vector @ vector.T
                 np.fill_diagonal(scores, -np.inf)
+                scores[np.logical_and.outer(met, met) | (scores < floor[:, None])] = -np.inf
                 top = highest(scores, CLOSEST)
                 found.append((np.repeat(other, top.shape[1]), other[top].ravel(), np.take_along_axis(scores, top, axis=1).ravel()))
             yield neighbour_lists(*map(np.concatenate, zip(*found, strict=True)), EDGES)
 
 
+def meetings(around: DataFrame, past: DataFrame | None, graph: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``others, vectors, floors, met`` of every node with a neighbour that ``past`` does not have.
+
+    ``floors`` are the lowest scores that the full lists of the others hold;
+    ``met`` says which others were neighbours in ``past``.
+    """
+    before = past.withColumnRenamed("around", "before") if past else around.select("node", F.array().cast("array<long>").alias("before"))
+    known = around.join(before, "node", "left").withColumn("before", F.coalesce("before", F.array().cast("array<long>")))
+    pairs = known.where(F.size(F.array_except("around", "before")) > 0).select(
+        "node", "before", F.explode("around").alias("other")).select("node", "other", F.array_contains("before", F.col("other")).alias("met"))
+    lowest = graph.select("node", F.when(F.size("near") >= EDGES, F.element_at("near", -1).score).alias("floor"))
+    sides = nodes.join(lowest, "node", "left").select(
+        F.col("node").alias("other"), "vector", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"))
+    found = pairs.join(sides, "other").groupBy("node").agg(F.collect_list(F.struct("other", "vector", "floor", "met")).alias("found"))
+    return found.select(F.col("found.other").alias("others"), F.col("found.vector").alias("vectors"),
+                        F.col("found.floor").alias("floors"), F.col("found.met").alias("met"))
+
+
+def neighbourhoods(graph: DataFrame) -> DataFrame:
+    return stored(edges(graph).groupBy("node").agg(F.collect_list("other").alias("around")))
+
+
 def build_graph(nodes: DataFrame) -> DataFrame:
     """``node, near`` for every row of ``nodes(node, vector)``, whose vectors have one length."""
     found = first_neighbours(nodes, 0)
     for turn in range(1, ORDERS):
         found = found.union(first_neighbours(nodes, turn))
-    graph = stored(merged(found))
+    graph, around = stored(merged(found)), None
     few = SETTLED * nodes.count()
     while True:
-        more = with_vectors(edges(graph), nodes).mapInArrow(compare_neighbours, f"node long, near {NEAR}")
-        past, graph = graph, stored(merged(graph.union(more)))
-        if graph.join(past, ["node", "near"], "left_anti").count() <= few:
+        past, around = around, neighbourhoods(graph)
+        more = meetings(around, past, graph, nodes).mapInArrow(compare_neighbours, f"node long, near {NEAR}")
+        old, graph = graph, stored(merged(graph.union(more)))
+        if graph.join(old, ["node", "near"], "left_anti").count() <= few:
             return graph
 
 
@@ -176,7 +202,7 @@ def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> Data
                 lists = [pa.array(c, pa.list_(pa.int64())) for c in zip(*rows, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch["node"], batch["vector"], *lists], ["node", "vector", "near", "fresh", "seen"])
 
-    around = stored(edges(graph).groupBy("node").agg(F.collect_list("other").alias("around")))
+    around = neighbourhoods(graph)
     going, finished = stored(queries.select("node", "vector").mapInArrow(enter, state)), []
     while not going.isEmpty():
         step = going.select("node", F.explode("fresh").alias("at")).join(around.withColumnRenamed("node", "at"), "at")
@@ -197,10 +223,12 @@ def nearest(rows: DataFrame, queries: Column, count: int = 20,
     id; ``score`` is the inner product of the given vectors in double
     precision.  Null and zero vectors, those with null or non-finite
     components and rows without an id take no part.  All vectors that do have
-    one length.  Equal vectors are one node of the graph.
+    one length.  Equal vectors are one node of the graph.  Repeated rows count
+    once; of several vectors under one id, the one that sorts first counts.
     """
     chosen = rows.where(queries).select(id_col).distinct()
-    good = stored(comparable(rows, id_col, vector_col).where("vector is not null"))
+    good = stored(comparable(rows, id_col, vector_col).where("vector is not null")
+                  .groupBy("id").agg(F.min("vector").alias("vector")))
     order = Window.partitionBy("vector").orderBy("id")
     copies = good.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count + 1)
     distinct = stored(copies.groupBy("vector").agg(F.min("id").alias("node"), F.sort_array(F.collect_list("id")).alias("ids")))

@@ -77,3 +77,12 @@ def test_few_and_no_vectors(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert neighbours.nearest(none, F.col("vec_id") % 20 == 0).count() == 0
     assert vector_duplicates.vector_groups(none).count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    vectors = clustered(9, 6, 10, 0.5).tolist()
+    source = spark.createDataFrame([(i, v) for i, v in enumerate(vectors)], SCHEMA)
+    other = spark.createDataFrame([(1, [100.0, *vectors[1][1:]])], SCHEMA)  # sorts after the first vector of its id
+    once, again = ([tuple(r) for r in neighbours.nearest(df, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect()]
+                   for df in (source, source.union(source).union(other)))
+    assert len(once) == 60 and again == once
