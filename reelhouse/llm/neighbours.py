@@ -31,11 +31,10 @@ from reelhouse.llm.vectors import comparable, matrix
 NEAR = "array<struct<score:double,node:long>>"
 EDGES = 32  # neighbours kept of each vector
 BACK = 16  # of the vectors that name it as a neighbour
-CLOSEST = 8  # neighbours that a shared neighbour tells a vector about
 ORDERS, CHUNK = 4, 2048
 SETTLED = 0.02  # share of neighbour lists that may still change in the last round
 LANDMARKS = 1000
-BEAM, EXPANDED = 96, 24
+BEAM, EXPANDED = 192, 48
 STEPS = 1 << 20
 
 
@@ -130,8 +129,8 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 scores = vector @ vector.T
                 np.fill_diagonal(scores, -np.inf)
                 scores[np.logical_and.outer(met, met) | (scores < floor[:, None])] = -np.inf
-                top = highest(scores, CLOSEST)
-                found.append((np.repeat(other, top.shape[1]), other[top].ravel(), np.take_along_axis(scores, top, axis=1).ravel()))
+                one, two = np.nonzero(scores > -np.inf)
+                found.append((other[one], other[two], scores[one, two]))
             yield neighbour_lists(*map(np.concatenate, zip(*found, strict=True)), EDGES)
 
 
