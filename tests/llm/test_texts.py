@@ -65,6 +65,25 @@ def test_repeats_match_a_plain_search(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == expected_cuts(texts, 50)
 
 
+def test_repeats_in_long_texts_and_texts_with_equal_ids(spark):
+    chance = random.Random(4)
+    passage = sentence(chance, 30)
+    long = sentence(chance, 9000) + "y" * 400 + passage
+    texts = [(1, passage), (2, long), (3, "y" * 300), (4, "a" + long[40_000:41_000] + "b" + long[32_700:32_800])]
+    got = repeats.remove_repeats(rows(spark, texts), 50).collect()
+    assert len(long) > 40_000 and {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == expected_cuts(texts, 50)
+
+    twins = repeats.remove_repeats(rows(spark, [(1, passage), (2, "q" * 90), (2, passage)]), 50).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in twins) == [(1, 0), (2, 0), (2, len(passage))]
+
+
+def test_repeats_shuffle_the_texts_once(spark):
+    cut = repeats.remove_repeats(rows(spark, [(1, "w" * 80), (2, "w" * 90)]), 50)
+    cut.collect()
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan.split("== Initial Plan ==")[0]
+
+
 def test_repeats_of_no_rows_and_rows_without_id(spark):
     assert repeats.remove_repeats(rows(spark, []), 50).count() == 0
     got = repeats.remove_repeats(rows(spark, [(None, "w" * 80), (1, "w" * 80), (1, "w" * 80)]), 50).collect()
