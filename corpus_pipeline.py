@@ -58,12 +58,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that earlier ones hold."""
-    cut = repeats.remove_repeats(docs, 50).select(
-        F.col("doc_id").alias("cut_id"), "text_hash", F.col("text").alias("cut_text")).distinct()
-    rest = docs.withColumn("given_hash", text_hash()).drop("text", "n_chars")
-    return rest.join(cut, F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.col("given_hash") == F.col("text_hash"))).select(
-        *(F.col("cut_text").alias(c) if c == "text" else F.length("cut_text").cast("long").alias(c) if c == "n_chars" else F.col(c)
-          for c in docs.columns))
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
+    return repeats.remove_repeats(docs, 50, others=others).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
