@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +87,20 @@ def test_equal_requests_are_computed_once(asked):
     assert {tuple(r) for r in links.collect()} == {(10003, 10003), (10004, 10003)}
 
 
+@pytest.mark.parametrize("summaries", [panels.director_summaries, panels.actor_summaries])
+def test_pairs_of_people_and_filters_are_not_shuffled(asked, frame, summaries):
+    plan = summaries(asked, frame)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in re.split("NestedLoopJoin|CartesianProduct", plan)[0]
+
+
+def test_labels_are_made_once_for_equal_texts(spark, small_dir, monkeypatch):
+    searched, search = [], jobs.requests.search_movies
+    monkeypatch.setattr(jobs.requests, "search_movies", lambda few, m: searched.append(few) or search(few, m))
+    jobs.movie_labels(spark, small_dir)
+    texts = [r.search_text for r in searched[0].select("search_text").collect()]
+    assert len(texts) == len({t and t.lower() for t in texts})
+
+
 def test_missing_parameters_are_equal(spark):
     rows = spark.createDataFrame([(1, None, "x"), (2, None, "x"), (3, "a", "x")], "request_id long, director string, page string")
     few, links = panels.alike(rows, ["director"])
