@@ -93,6 +93,12 @@ def test_pairs_of_people_and_filters_are_not_shuffled(asked, frame, summaries):
     assert "Exchange hashpartitioning" not in re.split("NestedLoopJoin|CartesianProduct", plan)[0]
 
 
+@pytest.mark.parametrize("job", [jobs.actor_summary_by_request, jobs.top_actors_by_request])
+def test_answers_are_not_shuffled_to_their_requests(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(answer_id" not in plan
+
+
 def test_labels_are_made_once_for_equal_texts(spark, small_dir, monkeypatch):
     searched, search = [], jobs.requests.search_movies
     monkeypatch.setattr(jobs.requests, "search_movies", lambda few, m: searched.append(few) or search(few, m))
