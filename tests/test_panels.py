@@ -99,6 +99,15 @@ def test_answers_are_not_shuffled_to_their_requests(spark, small_dir, job):
     assert "hashpartitioning(answer_id" not in plan
 
 
+def test_a_block_hands_on_only_its_leaders(asked, frame):
+    ask = asked.where("request_id = 10009")
+    wins = panels.actor_summaries(ask, frame, lambda movies, rows, tenths, votes, wins: wins)
+    everyone = panels.actor_summaries(ask, frame)
+    blocks = 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    assert everyone.count() > 10 * blocks >= wins.count()
+    assert wins.exceptAll(everyone).isEmpty()
+
+
 def test_labels_are_made_once_for_equal_texts(spark, small_dir, monkeypatch):
     searched, search = [], jobs.requests.search_movies
     monkeypatch.setattr(jobs.requests, "search_movies", lambda few, m: searched.append(few) or search(few, m))
