@@ -99,6 +99,12 @@ def test_answers_are_not_shuffled_to_their_requests(spark, small_dir, job):
     assert "hashpartitioning(answer_id" not in plan
 
 
+def test_genre_choices_need_no_awards(spark, small_dir, frame):
+    options = jobs.genre_options(spark, small_dir)
+    assert options.collect() == dashboard.genre_options(frame).collect()
+    assert "award_rows" not in " ".join(options.inputFiles())
+
+
 def test_a_block_hands_on_only_its_leaders(asked, frame):
     ask = asked.where("request_id = 10009")
     wins = panels.actor_summaries(ask, frame, lambda movies, rows, tenths, votes, wins: wins)
