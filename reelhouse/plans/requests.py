@@ -433,9 +433,10 @@ def director_filmography(requests: DataFrame, m: DataFrame) -> DataFrame:
 
 def actor_filmography(requests: DataFrame, m: DataFrame) -> DataFrame:
     """Films of each actors-page request's actor under its filter."""
-    asks = (requests.where((F.col("page") == ACTORS_PAGE) & F.col("actor").isNotNull())
-            .select("request_id", "actor", *[F.col(c).alias("_r_" + c) for c in _FILTER_COLS]))
-    rows = actor_rows(m, ["movie_name", "year", "rating", "genre", "winner"]).distinct()
+    # Stored, so that Spark knows how few they are and takes them to the films.
+    asks = freeze(requests.where((F.col("page") == ACTORS_PAGE) & F.col("actor").isNotNull())
+                  .select("request_id", "actor", *[F.col(c).alias("_r_" + c) for c in _FILTER_COLS]))
+    rows = actor_rows(m, ["movie_name", "year", "rating", "genre", "winner"])
     joined = asks.join(rows, "actor", "inner").where(request_condition("_r_"))
     return (joined.select("request_id", "movie_name", "year", "rating").distinct()
             .orderBy(F.col("request_id").asc(), F.col("year").desc_nulls_last()))

@@ -99,6 +99,11 @@ def test_answers_are_not_shuffled_to_their_requests(spark, small_dir, job):
     assert "hashpartitioning(answer_id" not in plan
 
 
+def test_only_chosen_actors_films_are_compared(asked, frame):
+    plan = jobs.requests.actor_filmography(asked, frame)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(actor" not in plan and "hashpartitioning(movie_name" not in plan
+
+
 def test_genre_choices_need_no_awards(spark, small_dir, frame):
     options = jobs.genre_options(spark, small_dir)
     assert options.collect() == dashboard.genre_options(frame).collect()
