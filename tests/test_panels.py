@@ -99,6 +99,14 @@ def test_answers_are_not_shuffled_to_their_requests(spark, small_dir, job):
     assert "hashpartitioning(answer_id" not in plan
 
 
+def test_found_films_are_put_in_order_before_they_are_repeated(asked, frame):
+    found = jobs.requests.search_movies(asked, frame)
+    ratings = [r.rating for r in found.collect()]
+    assert ratings == sorted(ratings, key=lambda r: (r is None, -(r or 0)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange rangepartitioning" not in plan.split("InMemoryTableScan")[0]
+
+
 def test_only_chosen_actors_films_are_compared(asked, frame):
     plan = jobs.requests.actor_filmography(asked, frame)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(actor" not in plan and "hashpartitioning(movie_name" not in plan
