@@ -107,6 +107,12 @@ def test_found_films_are_put_in_order_before_they_are_repeated(asked, frame):
     assert "Exchange rangepartitioning" not in plan.split("InMemoryTableScan")[0]
 
 
+def test_filters_with_genres_are_not_repeated_for_each_year(asked, frame):
+    plan = jobs.requests.filter_request_overviews(asked, frame)._jdf.queryExecution().executedPlan().toString()
+    assert "sequence(greatest(year_from" not in plan and "Join [year#" in plan
+    assert "_opt#" not in plan.split("NestedLoopJoin")[0]
+
+
 def test_only_chosen_actors_films_are_compared(asked, frame):
     plan = jobs.requests.actor_filmography(asked, frame)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(actor" not in plan and "hashpartitioning(movie_name" not in plan
