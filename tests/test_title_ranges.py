@@ -29,3 +29,8 @@ def test_titles_of_several_years_count_once(spark):
 def test_requests_do_not_meet_titles(spark, small_dir):
     plan = jobs.request_genre_success(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Join [year#" not in plan
+
+
+def test_option_sets_do_not_meet_titles(spark, small_dir):
+    plan = jobs.request_genre_success_by_option_set(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Join [year#" not in plan
