@@ -247,8 +247,8 @@ def request_genre_success(requests: DataFrame, m: DataFrame) -> DataFrame:
         "request_id", "year_from", "year_to", "min_rating", "genres",
         F.coalesce(F.col("only_winners"), F.lit(False)).alias("only_winners"))
 
-    # winners-only: whole frame
-    whole = genre_title_counts_whole(m)
+    # winners-only: whole frame; one row per token, stored since it is read twice
+    whole = freeze(genre_title_counts_whole(m))
     winners_only = overview.where(F.col("only_winners"))
     with_sel = (winners_only.where(F.size("genres") > 0)
                 .withColumn("genre", F.explode(F.array_distinct("genres")))
@@ -263,7 +263,9 @@ def request_genre_success(requests: DataFrame, m: DataFrame) -> DataFrame:
         "request_id", "genre", "total_movies", "oscar_winners")
 
     # filtered: one look per request and token
-    cells = freeze(range_cells(_token_places(m)))
+    places = _token_places(m).persist(StorageLevel.MEMORY_AND_DISK)  # read three times, until the cells are stored
+    cells = freeze(range_cells(places))
+    places.unpersist()
     filtered = overview.where(~F.col("only_winners")).select(
         "request_id", "genres", "year_from", "year_to", rating_threshold(F.col("min_rating")).alias("rating"))
     selected = filtered.where(F.size("genres") > 0).withColumn("genre", F.explode(F.array_distinct("genres")))

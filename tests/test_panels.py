@@ -7,11 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.plans import dashboard, density, jobs, panels
+from reelhouse.plans import dashboard, density, jobs, panels, requests
 from reelhouse.plans.dashboard import Filters
-from reelhouse.session import scratch_dir
+from reelhouse.session import freeze, scratch_dir
 from reelhouse.sources import tables
 from tests.duck import spark_rows
+from tests.reads import counted
 
 
 @pytest.fixture(scope="module")
@@ -155,3 +156,10 @@ def test_option_sets_keep_the_rates_of_their_requests(spark, small_dir, asked, f
     assert sum(r.requests for r in sets) == len(rates)
     one = sorted((r.place, -r.success_rate, r.genre) for r in sets if r.first_request_id == 10003)
     assert [p for p, *_ in one] == list(range(1, len(one) + 1)) and one == sorted(one, key=lambda r: r[1:])
+
+
+def test_genre_success_reads_the_frame_once_for_each_kind_of_filter(spark, asked, frame):
+    few = asked.where("page = 'Overview'").limit(20)
+    rows, seen = counted(freeze(frame))
+    assert requests.request_genre_success(few, rows).count() > 0
+    assert seen.value <= 2 * frame.count()
