@@ -12,7 +12,7 @@ from reelhouse.plans.dashboard import Filters
 from reelhouse.session import freeze, scratch_dir
 from reelhouse.sources import tables
 from tests.duck import spark_rows
-from tests.reads import counted
+from tests.reads import counted, shuffles
 
 
 @pytest.fixture(scope="module")
@@ -163,3 +163,11 @@ def test_genre_success_reads_the_frame_once_for_each_kind_of_filter(spark, asked
     rows, seen = counted(freeze(frame))
     assert requests.request_genre_success(few, rows).count() > 0
     assert seen.value <= 2 * frame.count()
+
+
+def test_people_are_shuffled_once_after_their_films(asked, frame):
+    few = asked.where("page = 'Actors'").limit(20)
+    stored = freeze(frame)
+    # Films by title, people by block, and the filters.
+    assert shuffles(panels.actor_summaries(few, stored)) <= 3
+    assert shuffles(panels.director_summaries(few, stored)) <= 3
