@@ -8,7 +8,9 @@ from itertools import groupby
 
 import pytest
 
+from reelhouse.plans import history
 from reelhouse.plans.history import periods
+from tests.reads import shuffles
 
 START = datetime(2026, 1, 1)
 
@@ -42,3 +44,21 @@ def test_periods_match_a_plain_loop(spark, stay):
 
 def test_no_rows_have_no_periods(spark):
     assert periods(spark.createDataFrame([], "id string, at timestamp, name string, seen int"), "id", "at", ["name"], ["seen"]).count() == 0
+
+
+def test_rows_are_shuffled_once_and_read_in_small_batches(spark, monkeypatch):
+    """Copies and periods go on from one batch to the next."""
+    rows = [("hot" if i % 4 else "cold", START + timedelta(minutes=i), "ab"[i // 9 % 2], i) for i in range(120)]
+    table = spark.createDataFrame(rows + rows[::3] + rows[::3], "id string, at timestamp, name string, seen int")
+    stored, freeze = [], history.freeze
+    monkeypatch.setattr(history, "freeze", lambda df: stored.append(shuffles(df)) or freeze(df))
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "5")
+    try:
+        found = periods(table, "id", "at", ["name"], ["seen"]).collect()
+    finally:
+        spark.conf.set(setting, usual)
+    want = expected([(*r[:3], None, r[3]) for r in rows])
+    assert sorted(map(tuple, found), key=lambda r: (r[0], r[4])) == [(r[0], r[1], *r[3:]) for r in want]
+    assert stored == [1]
