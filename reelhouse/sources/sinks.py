@@ -43,9 +43,12 @@ def write_clustered(df: DataFrame, name: str, keys: Sequence[str], path: str, bu
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when two tables hold the same multiset of rows."""
-    b = b.select(*a.columns)
-    return a.exceptAll(b).unionByName(b.exceptAll(a)).limit(1).count() == 0
+    """True when two tables hold the same multiset of rows.
+
+    Rows of ``a`` count up and those of ``b`` down, so each table is read and shuffled once.
+    """
+    both = a.withColumn("_count", F.lit(1)).unionByName(b.select(*a.columns, F.lit(-1).alias("_count")))
+    return both.groupBy(*a.columns).agg(F.sum("_count").alias("_more")).where("_more <> 0").isEmpty()
 
 
 def bucket_count(spark: SparkSession) -> int:

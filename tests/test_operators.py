@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from reelhouse.functions.columns import mean_rating_2dp, percent_2dp, strip_unicode, title_key
 from reelhouse.operators.keys import assign_ids, latest_per_key, smallest_per_key
 from reelhouse.operators.lists import explode_list, explode_zipped
+from reelhouse.sources.sinks import same_rows
+from tests.reads import counted
 
 SETTINGS = settings(max_examples=12, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -101,3 +103,13 @@ def test_latest_per_key_survives_repartitioning(spark):
     for parts in (1, 7):
         got = {r["k"]: r["v"] for r in latest_per_key(df.repartition(parts), ["k"], "t").collect()}
         assert got == {"hot": 199, "cold": -1}
+
+
+def test_same_rows_compares_multisets_in_one_pass(spark):
+    schema = "a int, b string"
+    rows = [(1, "x"), (1, "x"), (None, None), (2, None)]
+    table, seen = counted(spark.createDataFrame(rows, schema))
+    assert same_rows(table, spark.createDataFrame(rows[::-1], schema))
+    assert seen.value == len(rows)
+    for other in (rows[1:], rows + rows[:1], [*rows[1:], (2, None)], []):
+        assert not same_rows(table, spark.createDataFrame(other, schema))
