@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from reelhouse.plans import jobs, network
+from tests.reads import counted
 
 
 def links(spark, rows):
@@ -77,3 +78,11 @@ def test_the_best_linked_star_is_the_start(spark):
     assert found == {"a": 0, "e": 1, "f": 1, "g": 2, "b": None, "c": None, "d": None}
     none = network.separation(links(spark, []), stars)
     assert none.count() == 7 and none.where("steps is not null").count() == 0
+
+
+def test_links_are_made_once(spark):
+    rows = [("a", "b", 1), ("b", "c", 1), ("b", "d", 2)]
+    made, seen = counted(links(spark, rows))
+    found = network.separation(made, spark.createDataFrame([(s,) for s in "abcd"], "star_id string"))
+    assert {r.star_id: r.steps for r in found.collect()} == {"b": 0, "a": 1, "c": 1, "d": 1}
+    assert seen.value == len(rows)
