@@ -32,9 +32,9 @@ from reelhouse.llm.common import blocks, stored, utf8
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 CLEAN = bytes(10 if b in BREAKS else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
-BLOCK = 1 << 21  # bytes of text handled at a time
+BLOCK = 1 << 20  # bytes of text handled at a time
 SLOTS = 1 << 22  # of the table of hashed counts
-RANGE = 1 << 20  # suffixes dealt to one partition
+RANGE = 1 << 19  # suffixes dealt to one partition
 MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, so that multiplying keeps values apart
 
 
@@ -93,12 +93,14 @@ def maybe_frequent(texts: DataFrame, least: int) -> bytes:
     enough = -(-least // unit)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SLOTS, np.int64)
+        counts = np.zeros(SLOTS, np.uint32)
         for batch in batches:
             for _, words in word_blocks(batch):
                 single, pair = words.slots()
-                counts += np.bincount(np.concatenate((single, pair[words.follows])), minlength=SLOTS)
-        table = np.minimum(-(-counts // unit), enough).astype(np.uint8)
+                for slots in single, pair[words.follows]:
+                    np.add.at(counts, slots, np.uint32(1))
+            np.minimum(counts, least, out=counts)  # more makes no difference, and could pass 32 bits
+        table = ((counts + np.uint32(unit - 1)) // np.uint32(unit)).astype(np.uint8)
         yield pa.RecordBatch.from_arrays([pa.array([table.tobytes()])], ["counts"])
 
     def add(a: bytes, b: bytes) -> bytes:

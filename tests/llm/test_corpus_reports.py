@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +29,17 @@ def sentence(chance, words):
 
 # ------------------------------------------------------------ collocations
 
+def test_words_of_many_texts_take_little_memory():
+    texts = [" ".join(f"w{i * j % 997}" for j in range(2000)) for i in range(500)]  # 5 MB
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    tracemalloc.start()
+    for _, words in phrases.word_blocks(batch):
+        words.slots()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
+
+
 def lower(text):
     return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text)
 
