@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.plans import clustered, dashboard, jobs, reports
+from reelhouse.plans import clustered, dashboard, jobs, reports, warehouse
 from reelhouse.plans.dashboard import Filters
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -84,3 +84,12 @@ def test_sort_orders(spark, medium_dir):
     assert counts == sorted(counts, reverse=True)
     log = [r["log_id"] for r in jobs.audit_log(spark, medium_dir).collect()]
     assert log == sorted(log, reverse=True) and sorted(log) == list(range(1, len(log) + 1))
+
+
+def test_film_facts_leave_people_out_from_the_start(spark, small_dir):
+    """A persisted table keeps all columns that it was made with, so unused ones must not get in."""
+    wh = warehouse.Warehouse.from_dir(spark, small_dir, cache=True)
+    plan = wh.imdb_movies._jdf.queryExecution().executedPlan().toString()
+    assert "movie_id#" in plan and "director#" not in plan
+    assert sorted(wh.imdb_movies.collect(), key=str) == sorted(wh.catalogue.select(*wh.imdb_movies.columns).collect(), key=str)
+    wh.release()
