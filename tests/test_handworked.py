@@ -136,6 +136,16 @@ def test_joins(wh):
         ("Drama", "Alpha"), ("Drama", "Beta"), ("Film Noir", "Beta"), ("Music", "Alpha"), ("Musical", "Alpha")]
 
 
+def test_equal_ceremony_rows_are_repeated_after_the_sort(wh):
+    joined = reports.ceremony_nominations(wh)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Sort [")
+    plain = wh.ceremonies.join(wh.nominations.select("ceremony", "nomid", "winner"), "ceremony", "left")
+    assert sorted(map(tuple, joined.collect()), key=str) == sorted(
+        map(tuple, plain.select(*joined.columns).collect()), key=str)
+    assert [r.ceremony for r in joined.collect()] == [74] * 9 + [78] * 2
+
+
 def test_reports(wh):
     def found(df):
         return [tuple(r) for r in df.collect()]
