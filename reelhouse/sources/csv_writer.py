@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+import shutil
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,21 +27,51 @@ def csv_records(df: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     return header.unionByName(rows)
 
 
+def _copier(target: str) -> Callable[[Iterator[tuple[str, int]]], None]:
+    """A task that copies files to their places in ``target``; repeated, it writes the same bytes again."""
+
+    def copy(places: Iterator[tuple[str, int]]) -> None:
+        for source, start in places:
+            with open(source, "rb") as part, open(target, "r+b") as whole:
+                whole.seek(start)
+                shutil.copyfileobj(part, whole)
+
+    return copy
+
+
 def write_single_csv(df: DataFrame, headers: Mapping[str, str], folder: str, name: str) -> DataFrame:
     """Write ``df`` as the UTF-8 file ``name`` in ``folder``; return its records with the file's name.
 
-    One task streams the finished records into the file, so its size is no
-    matter of memory.  The file appears under its name once it is complete.
+    In a mounted folder many tasks write the file together, each a stretch of its
+    own.  Other storage takes a file from one writer only, so there one task
+    streams all records into it.  The file appears under its name once it is complete.
     """
     spark = df.sparkSession
     records = freeze(csv_records(df, headers))
     parts = scratch_dir(spark, "csv-parts")
-    records.coalesce(1).sortWithinPartitions("place").select("record").write.text(parts)
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     target = hadoop.Path(os.path.join(folder, name))
     files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    written = next(f.getPath() for f in files.listStatus(hadoop.Path(parts)) if f.getPath().getName().startswith("part-"))
+
+    def written() -> list:
+        return [f for f in files.listStatus(hadoop.Path(parts)) if f.getPath().getName().startswith("part-")]
+
+    if hadoop.Path(parts).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getScheme() == "file":
+        records.where("place > 0").select("record").write.text(parts)
+        whole = hadoop.Path(parts, "whole")
+        path = whole.toUri().getPath()
+        with open(path, "wb") as file:
+            end = file.write((",".join(headers.values()) + "\n").encode())
+        places = []
+        for part in written():
+            places.append((part.getPath().toUri().getPath(), end))
+            end += part.getLen()
+        if places:
+            spark.sparkContext.parallelize(places, len(places)).foreachPartition(_copier(path))
+    else:
+        records.coalesce(1).sortWithinPartitions("place").select("record").write.text(parts)
+        whole = written()[0].getPath()
     files.mkdirs(target.getParent())
-    if not files.rename(written, target):
+    if not files.rename(whole, target):
         raise FileExistsError(f"{target.toString()} could not be created")
     return records.select(F.lit(name).alias("file"), "record")

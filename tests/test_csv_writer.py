@@ -35,3 +35,13 @@ def test_only_fields_that_need_quotes_have_them(spark, tmp_path):
     assert sorted(r.record for r in out.collect()) == sorted(want)
     text = (tmp_path / "t.csv").read_text(encoding="utf-8")
     assert text.startswith("Name,OK,N\n") and len(text) == sum(len(r) + 1 for r in want)
+
+
+def test_many_tasks_write_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_writer, "scratch_dir", lambda spark, purpose: str(tmp_path / purpose))
+    df = spark.range(0, 5000, 1, 8).selectExpr("id", "concat('n\u00e9 ', id) AS name")
+    csv_writer.write_single_csv(df, {"id": "Id", "name": "Name"}, str(tmp_path / "out"), "t.csv")
+    header, *rows = (tmp_path / "out" / "t.csv").read_text(encoding="utf-8").splitlines()
+    assert header == "Id,Name" and sorted(rows) == sorted(f"{i},n\u00e9 {i}" for i in range(5000))
+    shares = [p.stat().st_size for p in (tmp_path / "csv-parts").glob("part-*")]
+    assert len(shares) > 1 and max(shares) < (tmp_path / "out" / "t.csv").stat().st_size / 2
